@@ -12,7 +12,11 @@ from heliocast.constants import MW_TO_KW, SITE_FAMILY_DIGITS, WEATHER_PARAMS
 from heliocast.functions.columns import encode_site, midnight_offset, ts_lit
 from heliocast.operators.common import bounded_broadcast, keep_latest
 
-LATEST_FIRST = (F.col("loadtime").desc(), F.col("ingest_seq").desc())
+
+
+def latest_first() -> list:
+    """Version order of the weather history: latest load, then latest batch."""
+    return [F.col("loadtime").desc(), F.col("ingest_seq").desc()]
 
 
 def site_capacity(sites: DataFrame, families: tuple[str, ...] | None = None,
@@ -33,7 +37,7 @@ def site_codes(capacity: DataFrame) -> DataFrame:
 
 def latest_weather(weather: DataFrame) -> DataFrame:
     """Current version of each site-hour: latest load, then latest batch."""
-    return keep_latest(weather, ["gtp", "datetime_msc"], LATEST_FIRST)
+    return keep_latest(weather, ["gtp", "datetime_msc"], latest_first())
 
 
 def weather_lookback(weather: DataFrame, run_ts: dt.datetime, days: int) -> DataFrame:

@@ -13,6 +13,6 @@ SELECT geo_id, gtp,
           'HRES_PREC_FRCST_GEOOBJ', 'HRES_TPRATE_FRCST_GEOOBJ', 'HRES_UVB_FRCST_GEOOBJ', 'HRES_VIS_FRCST_GEOOBJ',
           'HRES_100U_FRCST_GEOOBJ', 'HRES_100V_FRCST_GEOOBJ', 'HRES_100S_FRCST_GEOOBJ', 'HRES_100A_FRCST_GEOOBJ',
           'HRES_10S_FRCST_GEOOBJ', 'HRES_10A_FRCST_GEOOBJ'],
-         p -> p || '_' || CAST(geo_id AS VARCHAR)), ',') AS series,
+         lambda p: p || '_' || CAST(geo_id AS VARCHAR)), ',') AS series,
        '16.06.2024' AS date_from, '18.06.2024' AS date_to, 'hour' AS step
 FROM stations
