@@ -33,7 +33,7 @@ OWN = -1
 def _asof_origin(state: DataFrame, rules: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Targets' origins from one application of every rule to ``state``."""
     sources = state.select(*scope, F.col("site").alias("source_gtp")).distinct()
-    queries = (sources.join(bounded_broadcast(rules), "source_gtp")
+    queries = (sources.join(rules, "source_gtp")
                       .select(*scope, F.col("source_gtp").alias("site"),
                               F.col("rule_no").alias("at"), "target_gtp",
                               F.lit(None).cast("string").alias("origin"),
@@ -61,7 +61,7 @@ def resolve_origins(holders: DataFrame, rules: DataFrame, scope: Sequence[str] =
     (the last rule that set it, ``-1`` for own data).
     """
     scope = list(scope)
-    rules = rules.select("rule_no", "source_gtp", "target_gtp").distinct()
+    rules = bounded_broadcast(rules.select("rule_no", "source_gtp", "target_gtp").distinct())
     own = (holders.select(*scope, F.col("gtp").alias("site")).distinct()
                   .withColumn("rule_no", F.lit(OWN))
                   .withColumn("origin", F.col("site")))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heliocast.sources.sinks import materialize
+
 # Largest dimension, in rows, that is shipped whole to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -27,13 +29,16 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column])
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows``.
 
-    The check reads at most ``max_rows + 1`` rows.  Above the bound the frame
-    is returned unmarked and the join falls back to a shuffle join, where
+    The frame is materialised once in the checkpoint folder, so the check
+    and the join read the same computed rows and nothing upstream (a peak
+    aggregation, say) runs twice.  Above the bound the materialised frame is
+    returned unmarked and the join falls back to a shuffle join, where
     adaptive execution still picks the physical strategy from real sizes.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    small = materialize(df)
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
 
 
 def row_and_site_counts(df: DataFrame, site_col: str = "gtp") -> DataFrame:

@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from heliocast.session import work_root
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the checkpoint folder and cut its lineage."""
+    work_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
