@@ -9,6 +9,7 @@ per-round errors, a handful of trial settings) ever reaches the driver.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -94,7 +95,7 @@ class BoostConfig:
             lossType="squared", maxIter=n_trees or self.n_trees, stepSize=self.learning_rate / 2.0,
             maxDepth=self.max_depth, subsamplingRate=self.subsample,
             featureSubsetStrategy=str(self.colsample_bytree), minInstancesPerNode=self.min_child_weight,
-            maxBins=self.max_bins, seed=self.random_state, cacheNodeIds=True, checkpointInterval=10)
+            maxBins=self.max_bins, seed=self.random_state)
         if weight_col:
             est = est.setWeightCol(weight_col)
         return est
@@ -118,16 +119,24 @@ def predict(models: Sequence[GBTRegressionModel], rows: DataFrame, out: str = "p
     return scored.withColumn(out, mean).drop(*names)
 
 
-def fit_bagged(rows: DataFrame, config: BoostConfig, seed: int, bags: int = 3) -> list[GBTRegressionModel]:
+def fit_bagged(rows: DataFrame, config: BoostConfig, seed: int, bags: int = 3,
+               parallelism: int | None = None) -> list[GBTRegressionModel]:
     """One model per bag, each weighted by its bootstrap counts.
 
     Weighted rows replace materialised bootstrap samples: a zero weight
-    drops a row from that bag, a count of k counts it k times.
+    drops a row from that bag, a count of k counts it k times.  The bags are
+    independent, so their fits are submitted concurrently (as MLlib's own
+    tuning does with ``parallelism``) and share the cluster's task slots.
     """
     weighted = bootstrap_weights(rows.select(*KEY, "features", "label"), seed, bags).where(F.col("weight") > 0)
     weighted = weighted.withColumn("weight", F.col("weight").cast("double")).persist()
+    weighted.count()
     try:
-        return [fit_boosted(weighted.where(F.col("bag") == b), config, "weight") for b in range(1, bags + 1)]
+        def fit(bag: int) -> GBTRegressionModel:
+            return fit_boosted(weighted.where(F.col("bag") == bag), config, "weight")
+
+        with ThreadPoolExecutor(max_workers=parallelism or bags) as pool:
+            return list(pool.map(fit, range(1, bags + 1)))
     finally:
         weighted.unpersist()
 

@@ -18,6 +18,7 @@ from heliocast.constants import (
     RECENT_PEAK_LOOKBACK_DAYS,
     TRAINING_LOOKBACK_DAYS,
 )
+from heliocast.functions.columns import encode_site as site_code_of
 from heliocast.operators import model as ML
 from heliocast.operators.common import row_and_site_counts
 from heliocast.plans import datasets as PD
@@ -38,7 +39,9 @@ DEFAULT_ROUNDS = 60
 
 
 def _assembled(df: DataFrame) -> DataFrame:
-    return ML.assemble(df).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = ML.assemble(df).persist(StorageLevel.MEMORY_AND_DISK)
+    rows.count()
+    return rows
 
 
 def holdout_split(spark: SparkSession, tables_dir: str | Tables, seed: int = DEFAULT_SEED,
@@ -77,8 +80,7 @@ def bagged_predictions(spark: SparkSession, tables_dir: str | Tables,
     """Scoring set with the bagged ensemble's raw prediction × bias coefficient."""
     models = models or _bagged_models(spark, tables_dir, run_ts, n_trees, seed, bags)
     score = PD.prepare_scoring_set(spark, tables_dir, run_ts)
-    features = PD.scoring_inputs(spark, tables_dir, run_ts).select("gtp", "datetime_msc", "site_code")
-    rows = ML.assemble(score.join(features, ["gtp", "datetime_msc"]))
+    rows = ML.assemble(score.withColumn("site_code", site_code_of("gtp")))
     scored = ML.predict(models, rows)
     return scored.withColumn("prediction", F.col("prediction") * F.lit(BIAS_COEFFICIENT)).drop(
         "features", "site_code")
