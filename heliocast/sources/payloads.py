@@ -3,8 +3,8 @@
 A response decodes when its body is a JSON object whose ``data`` member is
 an array of rows, each row a time ``yyyy-MM-dd HH:mm`` followed by one JSON
 number or null per weather parameter.  Decoding is a narrow, per-row
-transformation: ``from_json`` parses each body on the executors, and the
-rows of ``data`` are exploded by position.
+transformation: each body is parsed on the executors and the rows of
+``data`` are exploded by position.
 """
 
 from __future__ import annotations
@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 from heliocast.constants import WEATHER_PARAMS
 from heliocast.operators.common import bounded_broadcast
 
-PAYLOAD_SCHEMA = "data array<array<string>>"
 TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})$"
-# Strict JSON: no NaN tokens, no single-quoted strings.
-_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def parse_time(text: Column) -> Column:
@@ -30,34 +28,47 @@ def parse_time(text: Column) -> Column:
                   F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), F.lit(0)))
 
 
-def _bad_value(row: Column, n_params: int) -> Column:
-    values = F.slice(row, 2, n_params)
-    return F.exists(values, lambda v: v.isNotNull() & v.try_cast("double").isNull())
+def _is_number_or_null(cell: Column) -> Column:
+    kind = F.schema_of_variant(cell)
+    return (kind == F.lit("VOID")) | kind.isin(*NUMBER_TYPES) | kind.startswith("DECIMAL")
+
+
+def _time_of(cell: Column) -> Column:
+    return F.when(F.schema_of_variant(cell) == F.lit("STRING"),
+                  parse_time(F.try_variant_get(cell, "$", "string")))
 
 
 def validate_payloads(payloads: DataFrame, params: tuple[str, ...] = WEATHER_PARAMS) -> DataFrame:
     """Payloads with their parsed ``_rows`` and a ``reason`` (NULL if they decode).
 
-    Each check is a higher-order array function evaluated inside the JVM; the
-    first failing check names the reason.
+    Bodies are parsed to VARIANT, which keeps each JSON value's type, so a
+    quoted number or a boolean is told apart from a number.  Each check is a
+    higher-order array function evaluated in the JVM; the first failing
+    check names the reason.
     """
     width = len(params) + 1
-    parsed = payloads.withColumn("_doc", F.from_json("body", PAYLOAD_SCHEMA, _JSON_OPTIONS))
-    rows = F.col("_doc.data")
-    keys = F.json_object_keys("body")
+    doc = F.try_parse_json("body")
+    parsed = payloads.select("geo_id", "fetched_at", "body", doc.alias("_doc"))
+    d = F.col("_doc")
+    rows = F.try_variant_get(d, "$.data", "array<variant>")
+    parsed = parsed.withColumn("_data", rows).withColumn(
+        "_rows", F.transform("_data", lambda r: F.try_variant_get(r, "$", "array<variant>")))
+    data, cells = F.col("_data"), F.col("_rows")
     reason = (
         F.when(F.col("body").isNull() | (F.trim("body") == F.lit("")), F.lit("empty body"))
-         .when(keys.isNull(), F.lit("not a JSON object (error page or truncated body)"))
-         .when(~F.array_contains(keys, "data"), F.lit("no data member"))
-         .when(rows.isNull(), F.lit("data is not an array of rows"))
-         .when(F.exists(rows, lambda r: r.isNull() | (F.size(r) != F.lit(width))),
+         .when(d.isNull(), F.lit("not JSON (error page or truncated body)"))
+         .when(~F.schema_of_variant(d).startswith("OBJECT"), F.lit("not a JSON object"))
+         .when(F.variant_get(d, "$.data", "variant").isNull(), F.lit("no data member"))
+         .when(data.isNull(), F.lit("data is not an array"))
+         .when(F.exists(cells, lambda r: r.isNull()), F.lit("a data element is not an array"))
+         .when(F.exists(cells, lambda r: F.size(r) != F.lit(width)),
                F.lit(f"a data row does not have {width} entries"))
-         .when(F.exists(rows, lambda r: parse_time(r[0]).isNull()),
+         .when(F.exists(cells, lambda r: _time_of(r[0]).isNull()),
                F.lit("a data row has no yyyy-MM-dd HH:mm time"))
-         .when(F.exists(rows, lambda r: _bad_value(r, len(params))),
-               F.lit("a data row has a value that is not a number"))
+         .when(F.exists(cells, lambda r: ~F.forall(F.slice(r, 2, len(params)), _is_number_or_null)),
+               F.lit("a data row has a value that is not a number or null"))
     )
-    return parsed.select("geo_id", "fetched_at", rows.alias("_rows"), reason.alias("reason"))
+    return parsed.select("geo_id", "fetched_at", "_rows", reason.alias("reason"))
 
 
 def explode_rows(valid: DataFrame, params: tuple[str, ...] = WEATHER_PARAMS) -> DataFrame:
@@ -70,8 +81,8 @@ def explode_rows(valid: DataFrame, params: tuple[str, ...] = WEATHER_PARAMS) ->
     row = F.col("_row")
     return exploded.select(
         "geo_id", "fetched_at",
-        parse_time(row[0]).alias("datetime_msc"),
-        *[row[i + 1].try_cast("double").alias(p) for i, p in enumerate(params)],
+        _time_of(row[0]).alias("datetime_msc"),
+        *[F.try_variant_get(row[i + 1], "$", "double").alias(p) for i, p in enumerate(params)],
         "_elem")
 
 

@@ -119,14 +119,16 @@ def test_decode_rejects_and_values(spark):
              (4, T(2024, 2, 10, 8), _body([])), (5, T(2024, 2, 10, 8), _body([_row("2024-02-11 01:00", 1)[:-1]])),
              (6, T(2024, 2, 10, 8), _body([_row("2024-02-11 1:00", 1)])),
              (7, T(2024, 2, 10, 8), _body([_row("2024-02-11 01:00", True)])),
-             (8, T(2024, 2, 10, 8), "<html>502</html>"), (9, T(2024, 2, 10, 8), '{"error": "quota"}')]
+             (8, T(2024, 2, 10, 8), "<html>502</html>"), (9, T(2024, 2, 10, 8), '{"error": "quota"}'),
+             (10, T(2024, 2, 10, 8), _body([_row("2024-02-11 01:00", "2")])),
+             (11, T(2024, 2, 10, 8), '{"data": [["2024-02-11 01:00", 1.5')]
     payloads = spark.createDataFrame(cases, "geo_id long, fetched_at timestamp_ntz, body string")
     rows = P.decode_weather(payloads).collect()
     assert len(rows) == 1 and rows[0].geo_id == 1
     assert rows[0][WEATHER_PARAMS[0]] == 1.5 and rows[0][WEATHER_PARAMS[1]] is None
-    stations = spark.createDataFrame([(g, f"S{g}") for g in range(1, 9)], "geo_id long, gtp string")
+    stations = spark.createDataFrame([(g, f"S{g}") for g in range(1, 12)], "geo_id long, gtp string")
     rejects = {r.geo_id: r.reason for r in P.weather_rejects(P.validate_payloads(payloads), stations).collect()}
-    assert set(rejects) == {2, 3, 5, 6, 7, 8, 9}
+    assert set(rejects) == {2, 3, 5, 6, 7, 8, 9, 10, 11}
     assert all(rejects.values())
 
 
