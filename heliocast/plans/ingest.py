@@ -114,9 +114,17 @@ def history_tables(spark: SparkSession, tables_dir: str, batches_path: str | Non
     return Tables(spark, tables_dir, weather_extra=extra)
 
 
-def next_ingest_seq(history: DataFrame) -> int:
-    """A batch number above every stored batch."""
-    top = history.agg(F.max("ingest_seq")).first()[0]
+def next_ingest_seq(t: Tables) -> int:
+    """A batch number above every stored batch.
+
+    Batches appended by this job are numbered above the stored history, so
+    once any exist only their (small) folder is scanned, not all history.
+    """
+    source = (t.spark.read.schema(SCHEMAS["weather"]).parquet(*t.weather_extra)
+              if t.weather_extra else t.read("weather"))
+    top = source.agg(F.max("ingest_seq")).first()[0]
+    if top is None and t.weather_extra:
+        top = t.read("weather").agg(F.max("ingest_seq")).first()[0]
     return 1 if top is None else int(top) + 1
 
 
@@ -132,7 +140,7 @@ def ingest_weather(spark: SparkSession, tables_dir: str, batches_path: str | Non
     t = history_tables(spark, tables_dir, batches_path)
     target = batches_path or weather_batches_path(spark, tables_dir)
     run = build_ingest(spark, t.read("weather_payloads"), t.read("stations"), t.read("site_aliases"))
-    seq = next_ingest_seq(t.weather())
+    seq = next_ingest_seq(t)
     batch = materialize(run.batch.withColumn("ingest_seq", F.lit(seq).cast("long"))
                            .select(*SCHEMAS["weather"].fieldNames()))
     append_table(batch, target, ["gtp", "datetime_msc"])
@@ -192,7 +200,7 @@ def upsert_latest_weather(spark: SparkSession, tables_dir: str,
     except AnalysisException:
         merge_current(spark, path, keep_latest(history, ["gtp", "datetime_msc"], latest_first()))
     run = build_ingest(spark, t.read("weather_payloads"), t.read("stations"), t.read("site_aliases"))
-    seq = next_ingest_seq(history)
+    seq = next_ingest_seq(t)
     batch = run.batch.withColumn("ingest_seq", F.lit(seq).cast("long")).select(
         *SCHEMAS["weather"].fieldNames())
     merge_current(spark, path, batch)
