@@ -19,11 +19,13 @@ from heliocast.constants import (
     TRAINING_LOOKBACK_DAYS,
 )
 from heliocast.functions.columns import encode_site as site_code_of
+from heliocast.functions.columns import midnight_offset
 from heliocast.operators import model as ML
 from heliocast.operators.common import row_and_site_counts
 from heliocast.plans import datasets as PD
 from heliocast.plans import forecast as PF
 from heliocast.plans import ingest as PI
+from heliocast.plans.meters import actuals_since
 from heliocast.session import fresh_path, work_root
 from heliocast.sources.tables import Tables
 
@@ -173,3 +175,31 @@ def latest_forecast(spark: SparkSession, tables_dir: str, run_ts: dt.datetime =
 
 def default_forecast_table(spark: SparkSession) -> str:
     return f"{work_root(spark)}/forecast"
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                      days_back: int = 7, n_trees: int = DEFAULT_TREES,
+                      seed: int = DEFAULT_SEED) -> DataFrame:
+    """Error of the forecast a past run would have made, against metered actuals.
+
+    The forecast job runs as of ``run_ts - days_back``: it sees only weather
+    loaded and readings taken by then (seasonal peaks included).  Its rows
+    are then joined to the hourly actuals metered since, per site and hour.
+    """
+    past = run_ts - dt.timedelta(days=days_back)
+    then = Tables(spark, tables_dir, as_of=past)
+    rows = day_ahead_forecast(spark, then, past, n_trees, seed,
+                              forecast_table=fresh_path(spark, "backtest"))
+    now = Tables(spark, tables_dir)
+    actuals = actuals_since(now, midnight_offset(past, 1)).select(
+        "gtp", "dt", F.col("fact").alias("actual"))
+    err = F.col("value") - F.col("actual")
+    scored = rows.join(actuals, ["gtp", "dt"]).where(
+        F.col("actual").isNotNull() & F.col("value").isNotNull())
+    return scored.groupBy("gtp").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(err).alias("bias"),
+        F.sum("actual").alias("actual_energy"),
+        F.sum("value").alias("forecast_energy"))

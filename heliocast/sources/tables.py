@@ -8,6 +8,7 @@ filters.  A table folder holds one ``<name>.parquet`` dataset per table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heliocast.constants import WEATHER_PARAMS
@@ -75,25 +76,37 @@ def read_table(spark: SparkSession, tables_dir: str | list[str], name: str) -> D
     return spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
 
+# Time column that says when a row became known, per append-only table.
+KNOWN_AT = {"weather": "loadtime", "point_mains": "DT", "weather_payloads": "fetched_at"}
+
+
 class Tables:
     """The job's tables under one folder, with optional extra history paths.
 
     ``weather_extra`` lists folders of weather batches appended by earlier
-    ingests; they are read together with the stored history.
+    ingests; they are read together with the stored history.  ``as_of``
+    shows the append-only tables as they stood at that instant (forecasts
+    loaded, readings taken, responses fetched by then), for backtests.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str,
-                 weather_extra: list[str] | None = None):
+                 weather_extra: list[str] | None = None, as_of=None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.weather_extra = list(weather_extra or [])
+        self.as_of = as_of
+
+    def _known(self, name: str, df: DataFrame) -> DataFrame:
+        if self.as_of is None or name not in KNOWN_AT:
+            return df
+        return df.where(F.col(KNOWN_AT[name]) <= F.lit(self.as_of).cast("timestamp_ntz"))
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        return self._known(name, read_table(self.spark, self.tables_dir, name))
 
     def weather(self) -> DataFrame:
         base = self.read("weather")
         if not self.weather_extra:
             return base
         extra = self.spark.read.schema(SCHEMAS["weather"]).parquet(*self.weather_extra)
-        return base.unionByName(extra)
+        return base.unionByName(self._known("weather", extra))

@@ -137,3 +137,23 @@ def test_search_space_and_repeatability(spark):
         assert 1 <= r.min_child_weight <= 300 and 0.001 <= r["lambda"] <= 10 and 0.001 <= r.alpha <= 10
     best = PT.top_trial(spark.createDataFrame(a)).first()
     assert best.n_trials == 2 and best.score == max(r.score for r in a)
+
+
+def test_as_of_view_hides_later_rows(spark):
+    import datetime as dt
+
+    from heliocast.sources.tables import Tables
+
+    past = dt.datetime(2024, 6, 8, 10)
+    t = Tables(spark, data_dir("sf0.1"), as_of=past)
+    assert t.weather().where(F.col("loadtime") > F.lit(past)).isEmpty()
+    assert t.read("point_mains").where(F.col("DT") > F.lit(past)).isEmpty()
+    assert t.read("sites").count() == Tables(spark, data_dir("sf0.1")).read("sites").count()
+
+
+def test_backtest_error_laws(spark):
+    rows = PM.forecast_backtest(spark, data_dir("sf0.1"), n_trees=3).collect()
+    assert rows
+    for r in rows:
+        assert 1 <= r.n <= 25
+        assert r.rmse + 1e-9 >= r.mae >= abs(r.bias) - 1e-9
