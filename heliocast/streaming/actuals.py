@@ -23,6 +23,11 @@ from heliocast.sources.tables import SCHEMAS, Tables
 from heliocast.streaming.versioned import read_latest, write_version
 
 
+# Layout version of this stream's checkpointed state; a change of the
+# aggregation or sink layout takes a new folder instead of an old checkpoint.
+STATE_VERSION = "v1"
+
+
 def start_hourly_actuals(spark: SparkSession, readings_dir: str, channels: DataFrame,
                          table_path: str, checkpoint_path: str, file_glob: str | None = None,
                          max_files_per_trigger: int | None = None,
@@ -65,7 +70,7 @@ def stream_hourly_actuals(spark: SparkSession, tables_dir: str, table_path: str
     where the last one stopped.
     """
     key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    base = f"{work_root(spark)}/stream_hourly_actuals/{key}"
+    base = f"{work_root(spark)}/stream_hourly_actuals/{STATE_VERSION}-{key}"
     table = table_path or f"{base}/table"
     ck = checkpoint_path or f"{base}/checkpoint"
     t = Tables(spark, tables_dir)

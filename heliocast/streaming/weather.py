@@ -28,6 +28,11 @@ from heliocast.sources.tables import SCHEMAS, Tables
 from heliocast.streaming.versioned import read_latest
 
 
+# Layout version of this stream's checkpointed state; a change of the
+# aggregation or sink layout takes a new folder instead of an old checkpoint.
+STATE_VERSION = "v1"
+
+
 def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stations: DataFrame,
                    rules: DataFrame, root: str) -> None:
     validated = P.validate_payloads(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -85,7 +90,7 @@ def stream_weather_ingest(spark: SparkSession, tables_dir: str, root: str | None
                           checkpoint_path: str | None = None) -> DataFrame:
     """Run the ingest stream over the stored responses until caught up."""
     key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    base = root or f"{work_root(spark)}/stream_weather_ingest/{key}"
+    base = root or f"{work_root(spark)}/stream_weather_ingest/{STATE_VERSION}-{key}"
     ck = checkpoint_path or f"{base}/_checkpoint"
     t = Tables(spark, tables_dir)
     q = start_weather_ingest(spark, tables_dir, t.read("stations"), t.read("site_aliases"), base, ck,
