@@ -149,3 +149,27 @@ def test_regression_metrics(spark):
     assert got["A"].n == 3 and got["A"].rmse == pytest.approx(math.sqrt(4 / 3))
     assert got["A"].r2 == pytest.approx(-1.0)
     assert got["B"].r2 is None
+
+
+def test_latest_with_a_hot_key_of_copies(spark):
+    # One site-hour carries a third of all rows as repeated copies of two
+    # versions; the others have one version each.
+    hot = [("HOT", T(2024, 1, 1), T(2023, 12, 30), 5, 1.0)] * 6000 + \
+          [("HOT", T(2024, 1, 1), T(2023, 12, 31), 7, 2.0)] * 4000
+    cold = [("C%03d" % (i % 500), T(2024, 1, 1) + dt.timedelta(hours=i // 500), T(2023, 12, 31), 1, float(i))
+            for i in range(20000)]
+    df = spark.createDataFrame(hot + cold, "gtp string, datetime_msc timestamp_ntz, loadtime timestamp_ntz, "
+                                           "ingest_seq long, v double").repartition(8)
+    out = D.latest_weather(df)
+    assert out.count() == 20001
+    assert out.where("gtp = 'HOT'").first().v == 2.0
+
+
+def test_rollup_with_a_hot_hour(spark):
+    channels = spark.createDataFrame([(1, "HOT"), (2, "COLD")], "ID_PP long, gtp string")
+    rows = [(1, T(2024, 1, 1, 10, m % 60, m % 7), 1.0) for m in range(9000)] + \
+           [(2, T(2024, 1, 1) + dt.timedelta(minutes=30 * i), 2.0) for i in range(18000)]
+    mains = spark.createDataFrame(rows, "ID_PP long, DT timestamp_ntz, Val double").repartition(8)
+    got = {r.gtp: r for r in M.hourly_rollup(M.meter_readings(channels, mains)).where("gtp = 'HOT'").collect()}
+    assert got["HOT"].fact == 9000.0 and got["HOT"].readings == 9000
+    assert got["HOT"].dt == T(2024, 1, 1, 10, 0, 0)
