@@ -20,12 +20,13 @@ from heliocast.operators.common import bounded_broadcast
 from heliocast.operators.meters import generation_points
 from heliocast.session import work_root
 from heliocast.sources.tables import SCHEMAS, Tables
-from heliocast.streaming.versioned import read_latest, write_version
+from heliocast.sources.tables import table_path as table_path_of
+from heliocast.streaming.versioned import read_latest, stream_source, write_version
 
 
 # Layout version of this stream's checkpointed state; a change of the
 # aggregation or sink layout takes a new folder instead of an old checkpoint.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def start_hourly_actuals(spark: SparkSession, readings_dir: str, channels: DataFrame,
@@ -75,7 +76,8 @@ def stream_hourly_actuals(spark: SparkSession, tables_dir: str, table_path: str
     ck = checkpoint_path or f"{base}/checkpoint"
     t = Tables(spark, tables_dir)
     channels = generation_points(t.read("points"), t.read("point_params"))
-    q = start_hourly_actuals(spark, tables_dir, channels, table, ck, file_glob="point_mains.parquet")
+    folder, name = stream_source(spark, table_path_of(tables_dir, "point_mains"))
+    q = start_hourly_actuals(spark, folder, channels, table, ck, file_glob=name)
     q.awaitTermination()
     out = read_hourly_actuals(spark, table)
     if out is None:

@@ -24,3 +24,17 @@ def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str],
     except AnalysisException:
         return None
     return keep_latest(rows, list(keys), [F.col("batch_id").desc(), *order]).drop("batch_id")
+
+
+def stream_source(spark: SparkSession, table_path: str) -> tuple[str, str | None]:
+    """Folder to watch and file filter for a table stored as a folder or one file.
+
+    A file source watches folders; a table written as a single Parquet file
+    is watched through its parent folder, filtered to that file name.
+    """
+    files = spark.read.parquet(table_path).inputFiles()
+    path = table_path.rstrip("/")
+    if len(files) == 1 and files[0].rstrip("/").endswith(path.split("://")[-1]):
+        parent, _, name = path.rpartition("/")
+        return parent, name
+    return path, None

@@ -25,12 +25,13 @@ from heliocast.operators import ingest as I
 from heliocast.session import work_root
 from heliocast.sources import payloads as P
 from heliocast.sources.tables import SCHEMAS, Tables
-from heliocast.streaming.versioned import read_latest
+from heliocast.sources.tables import table_path as table_path_of
+from heliocast.streaming.versioned import read_latest, stream_source
 
 
 # Layout version of this stream's checkpointed state; a change of the
 # aggregation or sink layout takes a new folder instead of an old checkpoint.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stations: DataFrame,
@@ -93,8 +94,9 @@ def stream_weather_ingest(spark: SparkSession, tables_dir: str, root: str | None
     base = root or f"{work_root(spark)}/stream_weather_ingest/{STATE_VERSION}-{key}"
     ck = checkpoint_path or f"{base}/_checkpoint"
     t = Tables(spark, tables_dir)
-    q = start_weather_ingest(spark, tables_dir, t.read("stations"), t.read("site_aliases"), base, ck,
-                             file_glob="weather_payloads.parquet")
+    folder, name = stream_source(spark, table_path_of(tables_dir, "weather_payloads"))
+    q = start_weather_ingest(spark, folder, t.read("stations"), t.read("site_aliases"), base, ck,
+                             file_glob=name)
     q.awaitTermination()
     out = read_current_weather(spark, base)
     if out is None:
