@@ -9,8 +9,6 @@ hours a batch changed; they are written as a new version of the table.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from heliocast.functions.columns import hour_floor, round_energy
 from heliocast.operators.common import bounded_broadcast
 from heliocast.operators.meters import generation_points
-from heliocast.session import work_root
+from heliocast.session import fresh_path
 from heliocast.sources.tables import SCHEMAS, Tables
 from heliocast.sources.tables import table_path as table_path_of
 from heliocast.streaming.versioned import read_latest, stream_source, write_version
@@ -66,12 +64,12 @@ def stream_hourly_actuals(spark: SparkSession, tables_dir: str, table_path: str
                           checkpoint_path: str | None = None) -> DataFrame:
     """Run the rollup stream over the stored readings until caught up.
 
-    The readings file of ``tables_dir`` is the stream's source; the table
-    and checkpoint live in the work folder unless given, so a rerun resumes
-    where the last one stopped.
+    The readings table of ``tables_dir`` is the stream's source.  Pass
+    ``table_path`` and ``checkpoint_path`` to keep the result and progress
+    across runs (a rerun then resumes where the last one stopped); without
+    them each call starts from a fresh folder under the work root.
     """
-    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    base = f"{work_root(spark)}/stream_hourly_actuals/{STATE_VERSION}-{key}"
+    base = fresh_path(spark, f"stream_hourly_actuals-{STATE_VERSION}")
     table = table_path or f"{base}/table"
     ck = checkpoint_path or f"{base}/checkpoint"
     t = Tables(spark, tables_dir)

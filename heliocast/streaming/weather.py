@@ -12,8 +12,6 @@ batch overwrite their own version, so nothing is counted twice.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from heliocast.constants import WEATHER_PARAMS
 from heliocast.operators import ingest as I
-from heliocast.session import work_root
+from heliocast.session import fresh_path
 from heliocast.sources import payloads as P
 from heliocast.sources.tables import SCHEMAS, Tables
 from heliocast.sources.tables import table_path as table_path_of
@@ -89,9 +87,13 @@ def read_current_weather(spark: SparkSession, root: str) -> DataFrame | None:
 
 def stream_weather_ingest(spark: SparkSession, tables_dir: str, root: str | None = None,
                           checkpoint_path: str | None = None) -> DataFrame:
-    """Run the ingest stream over the stored responses until caught up."""
-    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    base = root or f"{work_root(spark)}/stream_weather_ingest/{STATE_VERSION}-{key}"
+    """Run the ingest stream over the stored responses until caught up.
+
+    Pass ``root`` (tables) and ``checkpoint_path`` to keep state across runs
+    so that a rerun resumes; without them each call starts from a fresh
+    folder under the work root.
+    """
+    base = root or fresh_path(spark, f"stream_weather_ingest-{STATE_VERSION}")
     ck = checkpoint_path or f"{base}/_checkpoint"
     t = Tables(spark, tables_dir)
     folder, name = stream_source(spark, table_path_of(tables_dir, "weather_payloads"))
