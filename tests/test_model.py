@@ -157,3 +157,15 @@ def test_backtest_error_laws(spark):
     for r in rows:
         assert 1 <= r.n <= 25
         assert r.rmse + 1e-9 >= r.mae >= abs(r.bias) - 1e-9
+
+
+def test_fit_on_the_tables_beats_the_mean_label(spark):
+    from heliocast.plans import datasets as PD
+
+    rows = ML.assemble(PD.model_inputs(spark, data_dir("sf0.1"))).cache()
+    model = ML.fit_boosted(rows, ML.BoostConfig(n_trees=PM.DEFAULT_TREES))
+    stats = model.transform(rows).agg(
+        F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2)).alias("rmse"),
+        F.stddev_pop("label").alias("mean_rmse")).first()
+    assert stats.rmse < stats.mean_rmse
+    rows.unpersist()
