@@ -38,10 +38,11 @@ def recent_peak(spark: SparkSession, tables_dir: str | Tables,
 
 
 def _ceilinged(spark: SparkSession, t: Tables, score: DataFrame, run_ts: dt.datetime,
-               days: int, recent_days: int) -> DataFrame:
+               days: int, recent_days: int, history_actuals: DataFrame | None = None) -> DataFrame:
     train = prepare_training_set(spark, t, run_ts, days)
     recent = B.recent_peak(train, run_ts, recent_days)
-    seasonal = M.seasonal_peak(actuals_since(t, None))
+    history = history_actuals if history_actuals is not None else actuals_since(t, None)
+    seasonal = M.seasonal_peak(history)
     return B.forecast_ceiling(score, recent, seasonal)
 
 
@@ -92,14 +93,18 @@ def bound_predictions(spark: SparkSession, tables_dir: str | Tables, scored: Dat
                       days: int = TRAINING_LOOKBACK_DAYS,
                       recent_days: int = RECENT_PEAK_LOOKBACK_DAYS,
                       forecast_table: str | None = None,
-                      forecast_id: str = FORECAST_ID) -> DataFrame:
+                      forecast_id: str = FORECAST_ID,
+                      history_actuals: DataFrame | None = None) -> DataFrame:
     """Bound raw predictions and append them to the forecast table.
 
-    ``scored`` is the scoring set with a ``prediction`` column.  Returns the
-    rows appended, computed once.
+    ``scored`` is the scoring set with a ``prediction`` column.  Seasonal
+    peaks come from all metered history; pass ``history_actuals`` (for
+    example the table kept by the streaming rollup) to use hourly actuals
+    that are already maintained instead of rescanning every reading.
+    Returns the rows appended, computed once.
     """
     t = _tables(spark, tables_dir)
-    ceilinged = _ceilinged(spark, t, scored, run_ts, days, recent_days)
+    ceilinged = _ceilinged(spark, t, scored, run_ts, days, recent_days, history_actuals)
     rows = materialize(B.bound_forecast(ceilinged, F.col("prediction"), run_ts, forecast_id))
     append_table(rows, forecast_table or forecast_table_path(spark), ["gtp", "dt"])
     return rows

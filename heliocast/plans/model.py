@@ -131,14 +131,17 @@ def day_ahead_forecast(spark: SparkSession, tables_dir: str | Tables,
                        seed: int = DEFAULT_SEED, forecast_table: str | None = None,
                        days: int = TRAINING_LOOKBACK_DAYS,
                        recent_days: int = RECENT_PEAK_LOOKBACK_DAYS,
-                       forecast_id: str = FORECAST_ID) -> DataFrame:
+                       forecast_id: str = FORECAST_ID,
+                       history_actuals: DataFrame | None = None) -> DataFrame:
     """The forecast job: fit bags, predict tomorrow, bound and append.
 
-    Returns the rows appended to the forecast table.
+    ``history_actuals`` may supply maintained hourly actuals (see
+    ``streaming.actuals``) for the seasonal ceiling.  Returns the rows
+    appended to the forecast table.
     """
     scored = bagged_predictions(spark, tables_dir, run_ts, n_trees, seed)
     rows = PF.bound_predictions(spark, tables_dir, scored, run_ts, days, recent_days,
-                                forecast_table, forecast_id)
+                                forecast_table, forecast_id, history_actuals)
     counts = row_and_site_counts(rows).first()
     log.info("forecast %s: %s rows for %s sites", run_ts, counts["row_count"], counts["site_count"])
     return rows

@@ -70,3 +70,16 @@ def test_weather_stream_any_arrival_order_and_redelivery(spark, scratch):
                          max_files_per_trigger=3).awaitTermination()
     want = PI.build_ingest(spark, t.read("weather_payloads"), t.read("stations"), t.read("site_aliases")).batch
     _same(read_current_weather(spark, root), want)
+
+
+def test_forecast_can_use_the_maintained_actuals(spark, scratch):
+    from heliocast.plans import forecast as PF
+    from heliocast.plans import datasets as PD
+    from heliocast.streaming.actuals import stream_hourly_actuals
+
+    d = data_dir("sf0.01")
+    kept = stream_hourly_actuals(spark, d, f"{scratch}/table", f"{scratch}/ck")
+    scored = PD.prepare_scoring_set(spark, d).withColumn("prediction", F.lit(100.0))
+    a = PF.bound_predictions(spark, d, scored, forecast_table=f"{scratch}/f1")
+    b = PF.bound_predictions(spark, d, scored, forecast_table=f"{scratch}/f2", history_actuals=kept)
+    _same(a, b)
