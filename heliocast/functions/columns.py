@@ -20,17 +20,23 @@ def midnight_offset(run_ts: dt.datetime, days: int) -> dt.datetime:
 
 
 def ts_lit(value: dt.datetime) -> Column:
-    """A naive wall-clock literal, typed ``timestamp_ntz``."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A naive wall-clock literal, typed ``timestamp_ntz``.
+
+    Cast from its ISO text, so neither the Python nor the session time zone
+    takes part; the optimizer folds it into a constant the scan can use.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def hour_floor(col: Column | str) -> Column:
     """Start of the calendar hour a naive timestamp falls in.
 
-    ``date_trunc`` yields a zoned timestamp, so the result is cast back; the
-    session time zone is UTC, where the round trip never shifts the clock.
+    Built from the wall-clock fields, so no time zone is involved: a zoned
+    round trip (``date_trunc``) would move readings inside a daylight-saving
+    gap of the session's zone.
     """
-    return F.date_trunc("hour", F.col(col) if isinstance(col, str) else col).cast("timestamp_ntz")
+    c = F.col(col) if isinstance(col, str) else col
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
 def site_code_from_name(name: Column | str) -> Column:

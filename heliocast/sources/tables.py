@@ -99,7 +99,7 @@ class Tables:
     def _known(self, name: str, df: DataFrame) -> DataFrame:
         if self.as_of is None or name not in KNOWN_AT:
             return df
-        return df.where(F.col(KNOWN_AT[name]) <= F.lit(self.as_of).cast("timestamp_ntz"))
+        return df.where(F.col(KNOWN_AT[name]) <= F.lit(self.as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
 
     def read(self, name: str) -> DataFrame:
         return self._known(name, read_table(self.spark, self.tables_dir, name))

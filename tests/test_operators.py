@@ -173,3 +173,16 @@ def test_rollup_with_a_hot_hour(spark):
     got = {r.gtp: r for r in M.hourly_rollup(M.meter_readings(channels, mains)).where("gtp = 'HOT'").collect()}
     assert got["HOT"].fact == 9000.0 and got["HOT"].readings == 9000
     assert got["HOT"].dt == T(2024, 1, 1, 10, 0, 0)
+
+
+def test_hour_floor_ignores_the_session_zone(spark):
+    from heliocast.functions.columns import hour_floor
+
+    df = spark.createDataFrame([(T(2024, 3, 31, 2, 30, 7),), (T(1900, 1, 1, 4, 59),)], "t timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        got = [r[0] for r in df.select(hour_floor("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [T(2024, 3, 31, 2, 0), T(1900, 1, 1, 4, 0)]
