@@ -60,19 +60,25 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+# Where a table lives inside its folder; ``{name}`` is the table name.
+DEFAULT_LAYOUT = "{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str | list[str], name: str) -> DataFrame:
+def table_path(tables_dir: str, name: str, layout: str = DEFAULT_LAYOUT) -> str:
+    return f"{tables_dir.rstrip('/')}/{layout.format(name=name)}"
+
+
+def read_table(spark: SparkSession, tables_dir: str | list[str], name: str,
+               layout: str = DEFAULT_LAYOUT) -> DataFrame:
     """Read one table with its declared schema.
 
     ``tables_dir`` may be a list of folders; the table is then the union of
     the datasets of that name in each (a read-only base plus appended
-    batches, for example).
+    batches, for example).  ``layout`` names the dataset inside a folder,
+    ``{name}.parquet`` by default (a file or a folder of Parquet files).
     """
     dirs = [tables_dir] if isinstance(tables_dir, str) else list(tables_dir)
-    paths = [table_path(d, name) for d in dirs]
+    paths = [table_path(d, name, layout) for d in dirs]
     return spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
 
@@ -90,11 +96,13 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str,
-                 weather_extra: list[str] | None = None, as_of=None):
+                 weather_extra: list[str] | None = None, as_of=None,
+                 layout: str = DEFAULT_LAYOUT):
         self.spark = spark
         self.tables_dir = tables_dir
         self.weather_extra = list(weather_extra or [])
         self.as_of = as_of
+        self.layout = layout
 
     def _known(self, name: str, df: DataFrame) -> DataFrame:
         if self.as_of is None or name not in KNOWN_AT:
@@ -102,7 +110,7 @@ class Tables:
         return df.where(F.col(KNOWN_AT[name]) <= F.lit(self.as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
 
     def read(self, name: str) -> DataFrame:
-        return self._known(name, read_table(self.spark, self.tables_dir, name))
+        return self._known(name, read_table(self.spark, self.tables_dir, name, self.layout))
 
     def weather(self) -> DataFrame:
         base = self.read("weather")
