@@ -190,3 +190,14 @@ def test_upsert_is_idempotent(spark, scratch):
     pd.testing.assert_frame_equal(once.sort_values(key).reset_index(drop=True),
                                   twice.sort_values(key).reset_index(drop=True))
     assert not once.duplicated(key).any()
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_rejects_on_tables_match_a_direct_reading(spark, folder):
+    d = data_dir(folder)
+    payloads = [tuple(r) for r in spark.read.parquet(f"{d}/weather_payloads.parquet").collect()]
+    known = {r.geo_id for r in spark.read.parquet(f"{d}/stations.parquet").collect()}
+    want = {(g, f) for g, f, body in payloads
+            if brute_decode(body, len(WEATHER_PARAMS) + 1) is None or g not in known}
+    got = {(r.geo_id, r.fetched_at) for r in PI.weather_rejects(spark, d).collect()}
+    assert got == want
