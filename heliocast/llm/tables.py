@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heliocast.session import fresh_path
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -16,3 +18,13 @@ def unused_name(df: DataFrame, name: str) -> str:
         name += "_"
     return name
 
+
+
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written as a Parquet table in the shared work folder and read again.
+
+    For results that are large or read in parts; it cuts their lineage too.
+    """
+    path = fresh_path(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
