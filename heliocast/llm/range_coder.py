@@ -14,7 +14,7 @@ import zlib
 
 import numpy as np
 
-STEPS = 512
+STEPS = 128
 _HEADER = struct.Struct("<IIII")
 _CONTEXTS = 1 << 18
 _MIX_BITS, _ID_BITS = 16, 24
@@ -26,8 +26,8 @@ class Model:
     """Predictions that coder and decoder learn alike from the ids of earlier steps."""
 
     def __init__(self, n_ids: int, lanes: int) -> None:
-        self.next1, self.trust1 = np.zeros(n_ids, np.int64), np.zeros(n_ids, np.int64)
-        self.next2, self.trust2 = np.zeros(_CONTEXTS, np.int64), np.zeros(_CONTEXTS, np.int64)
+        # Per context the id that followed it last, times 4, and how often in a row, up to 3.
+        self.after1, self.after2 = np.zeros(n_ids, np.int64), np.zeros(_CONTEXTS, np.int64)
         self.counts = np.zeros(n_ids, np.int64)
         self.outcomes = np.ones((16, 3))
         self.last1 = self.last2 = np.zeros(lanes, np.int64)
@@ -36,8 +36,10 @@ class Model:
     def predict(self) -> None:
         """Set both predictions, and the cumulated shares of the outcomes and of the ids."""
         self.at2 = (self.last2 * 0x9E3779B1 + self.last1 * 0x85EBCA6B >> 7) & (_CONTEXTS - 1)
-        self.guess2, self.guess1 = self.next2[self.at2], self.next1[self.last1]
-        self.record = self.trust2[self.at2] * 4 + self.trust1[self.last1]
+        after2, after1 = self.after2[self.at2], self.after1[self.last1]
+        self.guess2, self.guess1 = after2 >> 2, after1 >> 2
+        self.trust2, self.trust1 = after2 & 3, after1 & 3
+        self.record = self.trust2 * 4 + self.trust1
         shares = np.cumsum(self.outcomes, axis=1) / self.outcomes.sum(axis=1, keepdims=True)
         self.mix = np.zeros((16, 4), np.uint64)
         self.mix[:, 1:] = shares * ((1 << _MIX_BITS) - 3) + np.arange(1, 4)
@@ -47,14 +49,13 @@ class Model:
             self.ids = np.concatenate([[0], np.cumsum(widths)]).astype(np.uint64)
 
     def outcome(self, ids: np.ndarray) -> np.ndarray:
-        return np.where(ids == self.guess2, 0, np.where(ids == self.guess1, 1, 2))
+        missed2 = ids != self.guess2
+        return missed2.astype(np.int64) + (missed2 & (ids != self.guess1))
 
     def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
         self.outcomes += np.bincount(self.record * 3 + outcome, minlength=48).reshape(16, 3)
-        for following, trust, at, guess in ((self.next2, self.trust2, self.at2, self.guess2),
-                                            (self.next1, self.trust1, self.last1, self.guess1)):
-            trust[at] = np.where(ids == guess, np.minimum(trust[at] + 1, 3), 0)
-            following[at] = ids
+        self.after2[self.at2] = ids * 4 + np.minimum(self.trust2 + 1, 3) * (ids == self.guess2)
+        self.after1[self.last1] = ids * 4 + np.minimum(self.trust1 + 1, 3) * (ids == self.guess1)
         np.add.at(self.counts, ids, 1)
         self.last2, self.last1 = self.last1, ids
         self.step += 1
@@ -99,8 +100,9 @@ def encode(ids: np.ndarray) -> bytes:
         now = ids[begins[:active] + step].astype(np.int64)
         model.predict()
         outcome = model.outcome(now)
-        start = model.mix[model.record, outcome]
-        narrow(np.arange(active), start, model.mix[model.record, outcome + 1] - start, _MIX_BITS)
+        mix, place = model.mix.ravel(), model.record * 4 + outcome
+        start = mix[place]
+        narrow(np.arange(active), start, mix[place + 1] - start, _MIX_BITS)
         fresh = np.flatnonzero(outcome == 2)
         start = model.ids[now[fresh]]
         narrow(fresh, start, model.ids[now[fresh] + 1] - start, _ID_BITS)
@@ -154,10 +156,10 @@ def decode(block: bytes) -> np.ndarray:
         model.predict()
         unit = width[:active] >> _U(_MIX_BITS)
         value = code[:active] // unit
-        mix = model.mix[model.record]
-        outcome = (value >= mix[:, 1]).astype(np.int64) + (value >= mix[:, 2])
-        start = mix[every[:active], outcome]
-        narrow(every[:active], unit, start, mix[every[:active], outcome + 1] - start)
+        mix, place = model.mix.ravel(), model.record * 4
+        outcome = (value >= mix[place + 1]).astype(np.int64) + (value >= mix[place + 2])
+        start = mix[place + outcome]
+        narrow(every[:active], unit, start, mix[place + outcome + 1] - start)
         now = np.where(outcome == 0, model.guess2, model.guess1)
         fresh = np.flatnonzero(outcome == 2)
         unit = width[fresh] >> _U(_ID_BITS)
