@@ -156,10 +156,10 @@ def decode(block: bytes) -> np.ndarray:
         model.predict()
         unit = width[:active] >> _U(_MIX_BITS)
         value = code[:active] // unit
-        mix, place = model.mix.ravel(), model.record * 4
-        outcome = (value >= mix[place + 1]).astype(np.int64) + (value >= mix[place + 2])
-        start = mix[place + outcome]
-        narrow(every[:active], unit, start, mix[place + outcome + 1] - start)
+        mix, row = model.mix.ravel(), model.record * 4
+        outcome = (value >= mix[row + 1]).astype(np.int64) + (value >= mix[row + 2])
+        start = mix[row + outcome]
+        narrow(every[:active], unit, start, mix[row + outcome + 1] - start)
         now = np.where(outcome == 0, model.guess2, model.guess1)
         fresh = np.flatnonzero(outcome == 2)
         unit = width[fresh] >> _U(_ID_BITS)
