@@ -1,6 +1,6 @@
 """Substring deduplication: passages of many words that an earlier document has too.
 
-Documents are joined on winnowed anchors, so that every shared passage of
+Documents are grouped by winnowed anchors, so that every shared passage of
 ``span`` words has a common one inside it.  Round each shared anchor the match is
 extended both ways, window by window: every window that holds the anchor is
 looked up among all documents' windows.  Neighbouring windows that were found
@@ -24,6 +24,8 @@ from heliocast.llm import tables
 from heliocast.llm.arrow_text import NOT_SPACE, range_hashes, spans, text_blocks, windows, winnow
 
 GRAM = 10
+# Bits of the filter of shared anchors: 16 MB for any corpus.  A fuller filter lets more windows through to the join.
+FILTER_BITS = 1 << 27
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _RESULT = "n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, kept_sha256 string"
 
@@ -34,42 +36,58 @@ def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def anchors(docs: DataFrame, span: int) -> DataFrame:
-    """``(doc_id, hash, place)``: chosen k-grams of every document and the words they start at."""
+    """``(doc_id, hash)``: chosen k-grams of every document."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_blocks(batches):
             words, first = _word_hashes(data, bounds)
             at, hashes = winnow(words, first, min(GRAM, span), span)
             owner = np.searchsorted(first, at, side="right") - 1
-            yield pa.record_batch([rows.column("doc_id").take(pa.array(owner)), pa.array(hashes.view(np.int64)),
-                                   pa.array((at - first[owner]).astype(np.int32))], ["doc_id", "hash", "place"])
+            yield pa.record_batch([rows.column("doc_id").take(pa.array(owner)), pa.array(hashes.view(np.int64))], ["doc_id", "hash"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, hash bigint, place int")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, hash bigint")
 
 
-def _windows_near(marked: DataFrame, span: int) -> DataFrame:
-    """Hashes and places of the windows that hold a shared anchor; only documents with such keep their text."""
+def in_several(rows: DataFrame) -> DataFrame:
+    """The hashes that documents of different ids have, with the smallest id."""
+    return (rows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+            .where("first < last").select("hash", "first"))
+
+
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """One bit for each slot that some hash falls into, in 64-bit words."""
+    slot = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
+    found = (hashes.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toPandas())
+    words = np.zeros(FILTER_BITS // 64, np.uint64)
+    words[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    return words
+
+
+def windows_near(docs: DataFrame, shared: np.ndarray, span: int) -> DataFrame:
+    """``(row, doc_id, hash, place)``: the windows that hold an anchor in the filter ``shared``."""
+    gram = min(GRAM, span)
+    bits = docs.sparkSession.sparkContext.broadcast(shared)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_blocks(batches):
             words, first = _word_hashes(data, bounds)
-            places = rows.column("places")
-            owner = np.repeat(np.arange(rows.num_rows), places.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            anchor = first[owner] + places.flatten().to_numpy(zero_copy_only=False)
+            anchor, hashes = winnow(words, first, gram, span)
+            slot = hashes & np.uint64(FILTER_BITS - 1)
+            anchor = anchor[(bits.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)]
+            begins = first[np.searchsorted(first, anchor, side="right") - 1]
             edge = np.zeros(len(words) + 1, np.int64)
-            begin = np.maximum(anchor - (span - min(GRAM, span)), first[owner])
-            inside = anchor < first[owner + 1]  # another row with this id may be longer
-            np.add.at(edge, begin[inside], 1)
-            np.add.at(edge, anchor[inside] + 1, -1)
+            np.add.at(edge, np.maximum(anchor - (span - gram), begins), 1)
+            np.add.at(edge, anchor + 1, -1)
             at = windows(first, span)
             at = at[np.cumsum(edge)[at] > 0]
-            cuts = np.searchsorted(at, first)
-            of = np.searchsorted(first, at, side="right") - 1
-            lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(x))
-                     for x in (range_hashes(words, at, at + span).view(np.int64), (at - first[of]).astype(np.int32))]
-            yield pa.record_batch([rows.column("doc_id"), rows.column("text"), *lists], ["doc_id", "text", "hashes", "places"])
+            owner = np.searchsorted(first, at, side="right") - 1
+            yield pa.record_batch([*(rows.column(c).take(pa.array(owner)) for c in ("row", "doc_id")),
+                                   pa.array(range_hashes(words, at, at + span).view(np.int64)),
+                                   pa.array((at - first[owner]).astype(np.int32))], ["row", "doc_id", "hash", "place"])
 
-    kind = marked.schema["doc_id"].dataType.simpleString()
-    return marked.mapInArrow(run, f"doc_id {kind}, text string, hashes array<bigint>, places array<int>")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"row bigint, doc_id {kind}, hash bigint, place int")
 
 
 def _removed(n_words: int, places: list[int], span: int) -> list[tuple[int, int]]:
@@ -117,20 +135,13 @@ def repeated_passages(docs: DataFrame, span: int = 50, id_col: str = "doc_id", t
     passage keeps it, as do rows of equal or null id, which come before none
     another.  Passages repeated only within one document stay.
     """
-    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    chosen = tables.stored(anchors(source, span), "anchors")
-    shared = (chosen.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").select("hash"))
-    places = chosen.join(shared, "hash", "left_semi").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    near = tables.stored(_windows_near(source.join(places, "doc_id", "left"), span)
-                         .withColumn("row", F.monotonically_increasing_id()), "windows")
-    each = (near.select("row", "doc_id", F.explode(F.arrays_zip("hashes", "places")).alias("w"))
-            .select("row", "doc_id", F.col("w.hashes").alias("hash"), F.col("w.places").alias("place")))
-    firsts = (each.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").select("hash", "first"))
-    repeats = (each.join(firsts, "hash").where("first < doc_id")
-               .groupBy("row").agg(F.collect_list("place").alias("repeats")))
-    return _cut(near.select("row", "doc_id", "text").join(repeats, "row", "left"), span)
+    text = F.col(text_col).cast("string")
+    # Rows of equal id and text have the same repeats, so a hash of both names a row in every scan.
+    source = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(id_col, text).alias("row"))
+    near = windows_near(source, hash_filter(in_several(anchors(source, span))), span)
+    repeats = (near.join(in_several(near), "hash").where("first < doc_id")
+               .groupBy("row").agg(F.collect_set("place").alias("repeats")))
+    return _cut(source.join(repeats, "row", "left"), span)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
