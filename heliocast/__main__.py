@@ -82,7 +82,8 @@ def _run(spark, args, parser) -> None:
         rows = model.daily_forecast_run(spark, args.tables, args.run_ts, args.trees, args.seed,
                                         forecast_table=args.forecast_table)
     elif args.job == "tune":
-        rows = tuning.tune_model(spark, args.tables, args.trials, args.timeout, args.seed, args.rounds)
+        rows = tuning.tune_model(spark, args.tables, args.trials, args.timeout, args.seed, args.rounds,
+                                 run_ts=args.run_ts)
         print(json.dumps(rows.first().asDict(), default=str))
         return
     else:

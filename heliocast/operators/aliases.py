@@ -52,8 +52,7 @@ def _asof_origin(state: DataFrame, rules: DataFrame, scope: Sequence[str]) -> Da
                          F.col("at").alias("rule_no"), F.col("_origin").alias("origin"))
 
 
-def resolve_origins(holders: DataFrame, rules: DataFrame, scope: Sequence[str] = (),
-                    max_rounds: int | None = None) -> DataFrame:
+def resolve_origins(holders: DataFrame, rules: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Final origin of every site per scope after all rules.
 
     ``holders`` has the scope columns and ``gtp``: the sites holding data of
@@ -66,10 +65,10 @@ def resolve_origins(holders: DataFrame, rules: DataFrame, scope: Sequence[str] =
                   .withColumn("rule_no", F.lit(OWN))
                   .withColumn("origin", F.col("site")))
     own = materialize(own)
-    if max_rounds is None:
-        max_rounds = rules.select("rule_no").distinct().count() + 1
+    # A chain passes through each rule once at most, so this many rounds always settle it.
+    rounds = rules.select("rule_no").distinct().count() + 1
     derived = None
-    for _ in range(max_rounds):
+    for _ in range(rounds):
         state = own if derived is None else own.unionByName(derived)
         nxt = materialize(_asof_origin(state, rules, scope))
         if derived is not None and _same(nxt, derived):

@@ -19,7 +19,7 @@ from heliocast.operators.common import keep_latest, row_and_site_counts
 from heliocast.plans.datasets import _tables, prepare_scoring_set, prepare_training_set
 from heliocast.plans.meters import actuals_since
 from heliocast.session import work_root
-from heliocast.sources.sinks import append_table, materialize
+from heliocast.sources.sinks import append_table, materialize, table_exists
 from heliocast.sources.tables import Tables
 
 
@@ -106,10 +106,18 @@ def bound_predictions(spark: SparkSession, tables_dir: str | Tables, scored: Dat
     t = _tables(spark, tables_dir)
     ceilinged = _ceilinged(spark, t, scored, run_ts, days, recent_days, history_actuals)
     rows = materialize(B.bound_forecast(ceilinged, F.col("prediction"), run_ts, forecast_id))
-    append_table(rows, forecast_table or forecast_table_path(spark), ["gtp", "dt"])
+    append_forecast(spark, rows, forecast_table or forecast_table_path(spark))
     return rows
 
 
+def append_forecast(spark: SparkSession, rows: DataFrame, forecast_table: str) -> None:
+    """Append a run to the forecast table, numbered after the appends before it."""
+    number = 1
+    if table_exists(spark, forecast_table):
+        number += spark.read.parquet(forecast_table).agg(F.max("append_no")).first()[0]
+    append_table(rows, f"{forecast_table}/append_no={number}", ["gtp", "dt"])
+
+
 def forecast_write_audit(rows: DataFrame) -> DataFrame:
     """Rows written by a forecast run and the distinct sites among them."""
     return row_and_site_counts(rows)
@@ -119,7 +127,8 @@ def latest_forecast(spark: SparkSession, forecast_table: str) -> DataFrame:
     """Current forecast per site-hour and model: the latest run's value.
 
     Runs overlap (each covers 25 hours, and reruns repeat a day), so the
-    table is read as versions: the latest ``load_time`` wins.
+    table is read as versions: the latest ``load_time`` wins, and of several
+    runs for one day the one appended last.
     """
     rows = spark.read.parquet(forecast_table)
-    return keep_latest(rows, ["gtp", "dt", "id_foreca"], [F.col("load_time").desc()])
+    return keep_latest(rows, ["gtp", "dt", "id_foreca"], [F.col("load_time").desc(), F.col("append_no").desc()]).drop("append_no")

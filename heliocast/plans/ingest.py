@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from heliocast.constants import DEFAULT_RUN_TS, WEATHER_PARAMS
 from heliocast.functions.columns import midnight_offset
@@ -19,11 +18,14 @@ from heliocast.operators.common import keep_latest, row_and_site_counts
 from heliocast.operators.datasets import latest_first
 from heliocast.session import work_root
 from heliocast.sources import payloads as P
-from heliocast.sources.sinks import append_table, materialize
+from heliocast.sources.sinks import append_table, materialize, table_exists
 from heliocast.sources.tables import SCHEMAS, Tables
 
 log = logging.getLogger(__name__)
 
+# Files that one day of the current-weather table is spread over at most.
+FILES_PER_DAY = 8
+
 
 def series_requests(spark: SparkSession, tables_dir: str,
                     run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -106,25 +108,12 @@ def weather_batches_path(spark: SparkSession, tables_dir: str) -> str:
 def history_tables(spark: SparkSession, tables_dir: str, batches_path: str | None = None) -> Tables:
     """The tables with weather read as stored history plus appended batches."""
     path = batches_path or weather_batches_path(spark, tables_dir)
-    try:
-        spark.read.schema(SCHEMAS["weather"]).parquet(path)
-        extra = [path]
-    except AnalysisException:
-        extra = []
-    return Tables(spark, tables_dir, weather_extra=extra)
+    return Tables(spark, tables_dir, weather_extra=[path] if table_exists(spark, path) else [])
 
 
 def next_ingest_seq(t: Tables) -> int:
-    """A batch number above every stored batch.
-
-    Batches appended by this job are numbered above the stored history, so
-    once any exist only their (small) folder is scanned, not all history.
-    """
-    source = (t.spark.read.schema(SCHEMAS["weather"]).parquet(*t.weather_extra)
-              if t.weather_extra else t.read("weather"))
-    top = source.agg(F.max("ingest_seq")).first()[0]
-    if top is None and t.weather_extra:
-        top = t.read("weather").agg(F.max("ingest_seq")).first()[0]
+    """A batch number above every batch, stored in the history or appended to it."""
+    top = t.weather().agg(F.max("ingest_seq")).first()[0]
     return 1 if top is None else int(top) + 1
 
 
@@ -169,40 +158,38 @@ def merge_current(spark: SparkSession, current_path: str, batch: DataFrame) -> N
     a semi-join (pruned to those partitions at run time), merged with the
     batch by the latest-version rule, materialised, and written back with
     dynamic partition overwrite.  Merging the same batch twice changes nothing.
+    A batch whose columns differ from the table's fails, and the table stays.
     """
-    batch = batch.withColumn("day", F.to_date("datetime_msc"))
-    try:
+    merged = batch.withColumn("day", F.to_date("datetime_msc"))
+    if table_exists(spark, current_path):
         current = spark.read.parquet(current_path)
-        days = batch.select("day").distinct()
-        touched = current.join(days, "day", "left_semi").select(*batch.columns)
-        merged = keep_latest(touched.unionByName(batch), ["gtp", "datetime_msc"], latest_first())
-    except AnalysisException:
-        merged = batch
-    merged = materialize(merged)
-    (merged.sortWithinPartitions("gtp", "datetime_msc").write
+        touched = current.join(merged.select("day").distinct(), "day", "left_semi")
+        merged = materialize(keep_latest(touched.unionByName(merged), ["gtp", "datetime_msc"], latest_first()))
+    # A day is written by a few tasks, not by all of them.
+    (merged.repartition("day", F.pmod(F.hash("gtp"), F.lit(FILES_PER_DAY)))
+           .sortWithinPartitions("day", "gtp", "datetime_msc").write
            .mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("day").parquet(current_path))
 
 
 def upsert_latest_weather(spark: SparkSession, tables_dir: str,
                           current_path: str | None = None) -> DataFrame:
-    """Keep the current-weather table up to date by merging today's batch.
+    """Keep the current-weather table up to date by merging what is new.
 
-    On first use the table is seeded from the stored history's latest rows;
-    afterwards only the batch is merged, so history is not rescanned.
-    Returns the merged table without its batch number.
+    New are today's batch and all rows stored since the last merge, appended
+    batches included.  Today's batch is numbered right above the stored ones, so
+    a batch stored later may have the highest merged number: rows of that number
+    are merged again, which changes nothing.  Returns the merged table without
+    its batch number.
     """
     path = current_path or current_weather_path(spark, tables_dir)
-    t = Tables(spark, tables_dir)
-    history = t.weather()
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:
-        merge_current(spark, path, keep_latest(history, ["gtp", "datetime_msc"], latest_first()))
+    t = history_tables(spark, tables_dir)
+    stored = t.weather()
+    if table_exists(spark, path):
+        merged = spark.read.parquet(path).agg(F.max("ingest_seq")).first()[0]
+        stored = stored.where(F.col("ingest_seq") >= merged)
     run = build_ingest(spark, t.read("weather_payloads"), t.read("stations"), t.read("site_aliases"))
-    seq = next_ingest_seq(t)
-    batch = run.batch.withColumn("ingest_seq", F.lit(seq).cast("long")).select(
-        *SCHEMAS["weather"].fieldNames())
-    merge_current(spark, path, batch)
-    cols = [c for c in SCHEMAS["weather"].fieldNames() if c != "ingest_seq"]
-    return spark.read.parquet(path).select(*cols)
+    names = SCHEMAS["weather"].fieldNames()
+    batch = run.batch.withColumn("ingest_seq", F.lit(next_ingest_seq(t)).cast("long")).select(*names)
+    merge_current(spark, path, keep_latest(stored.unionByName(batch), ["gtp", "datetime_msc"], latest_first()))
+    return spark.read.parquet(path).select(*[c for c in names if c != "ingest_seq"])

@@ -47,24 +47,27 @@ def _assembled(df: DataFrame) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, tables_dir: str | Tables, seed: int = DEFAULT_SEED,
-                  share: float = 0.8) -> DataFrame:
+                  share: float = 0.8,
+                  run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Seeded fitting/validation fold of every model row."""
-    rows = PD.model_inputs(spark, tables_dir).select("gtp", "datetime_msc")
+    rows = PD.model_inputs(spark, tables_dir, run_ts).select("gtp", "datetime_msc")
     return ML.holdout_split(rows, seed, share)
 
 
 def bootstrap_bags(spark: SparkSession, tables_dir: str | Tables, seed: int = DEFAULT_SEED,
-                   bags: int = 3) -> DataFrame:
+                   bags: int = 3,
+                   run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Seeded bootstrap count of every model row in each bag."""
-    rows = PD.model_inputs(spark, tables_dir).select("gtp", "datetime_msc")
+    rows = PD.model_inputs(spark, tables_dir, run_ts).select("gtp", "datetime_msc")
     return ML.bootstrap_weights(rows, seed, bags).select("gtp", "datetime_msc", "bag", "weight")
 
 
-def fit_boosted(spark: SparkSession, tables_dir: str | Tables, n_trees: int = DEFAULT_TREES) -> DataFrame:
+def fit_boosted(spark: SparkSession, tables_dir: str | Tables, n_trees: int = DEFAULT_TREES,
+                run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Raw prediction of one boosted-tree model for every scoring row."""
-    train = _assembled(PD.model_inputs(spark, tables_dir))
+    train = _assembled(PD.model_inputs(spark, tables_dir, run_ts))
     model = ML.fit_boosted(train, ML.BoostConfig(n_trees=n_trees))
-    score = ML.assemble(PD.scoring_inputs(spark, tables_dir))
+    score = ML.assemble(PD.scoring_inputs(spark, tables_dir, run_ts))
     return model.transform(score).select("gtp", "datetime_msc", "prediction")
 
 
@@ -89,16 +92,18 @@ def bagged_predictions(spark: SparkSession, tables_dir: str | Tables,
 
 
 def fit_bagged(spark: SparkSession, tables_dir: str | Tables, n_trees: int = DEFAULT_TREES,
-               seed: int = DEFAULT_SEED, bags: int = 3) -> DataFrame:
+               seed: int = DEFAULT_SEED, bags: int = 3,
+               run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Mean raw prediction of the bagged ensemble for every scoring row."""
-    return bagged_predictions(spark, tables_dir, DEFAULT_RUN_TS, n_trees, seed, bags).select(
+    return bagged_predictions(spark, tables_dir, run_ts, n_trees, seed, bags).select(
         "gtp", "datetime_msc", "prediction")
 
 
 def fit_early_stopped(spark: SparkSession, tables_dir: str | Tables, rounds: int = DEFAULT_ROUNDS,
-                      patience: int = EARLY_STOPPING_PATIENCE, seed: int = DEFAULT_SEED) -> DataFrame:
+                      patience: int = EARLY_STOPPING_PATIENCE, seed: int = DEFAULT_SEED,
+                      run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Per boosting round, the validation RMSE, up to the stopping round."""
-    rows = ML.holdout_split(PD.model_inputs(spark, tables_dir), seed)
+    rows = ML.holdout_split(PD.model_inputs(spark, tables_dir, run_ts), seed)
     rows = _assembled(rows)
     train, valid = rows.where(F.col("fold") == "train"), rows.where(F.col("fold") == "valid")
     _, curve, best = ML.early_stopped(train, valid, ML.BoostConfig(), rounds, patience)
@@ -110,13 +115,14 @@ def fit_early_stopped(spark: SparkSession, tables_dir: str | Tables, rounds: int
 
 
 def feature_importance(spark: SparkSession, tables_dir: str | Tables, n_trees: int = DEFAULT_TREES,
-                       seed: int = DEFAULT_SEED, bags: int = 3) -> DataFrame:
+                       seed: int = DEFAULT_SEED, bags: int = 3,
+                       run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Splits per feature over every tree of every bag.
 
     The ensembles are saved to the work folder and their node tables are
     counted with a Spark aggregation.
     """
-    models = _bagged_models(spark, tables_dir, DEFAULT_RUN_TS, n_trees, seed, bags)
+    models = _bagged_models(spark, tables_dir, run_ts, n_trees, seed, bags)
     base = fresh_path(spark, "models")
     paths = []
     for i, m in enumerate(models):
@@ -172,7 +178,9 @@ def latest_forecast(spark: SparkSession, tables_dir: str, run_ts: dt.datetime =
     """
     table = forecast_table or fresh_path(spark, "forecast")
     for back in (1, 0):
-        day_ahead_forecast(spark, tables_dir, run_ts - dt.timedelta(days=back), n_trees, seed, table)
+        then = run_ts - dt.timedelta(days=back)
+        known = tables_dir if isinstance(tables_dir, Tables) else Tables(spark, tables_dir, as_of=then)
+        day_ahead_forecast(spark, known, then, n_trees, seed, table)
     return PF.latest_forecast(spark, table)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from heliocast.constants import WEATHER_PARAMS
 from heliocast.operators.common import bounded_broadcast
 
-TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})$"
+TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})\z"
 NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -47,8 +47,14 @@ def validate_payloads(payloads: DataFrame, params: tuple[str, ...] = WEATHER_PAR
     check names the reason.
     """
     width = len(params) + 1
-    doc = F.try_parse_json("body")
-    parsed = payloads.select("geo_id", "fetched_at", "body", doc.alias("_doc"))
+    # The parser ignores text after a value.  Inside an array that ends with a digest of the
+    # body, anything besides one value moves or removes that last element.
+    end = F.sha1("body")
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), end, F.lit('"]')))
+    # Exploding keeps the optimizer from copying the parse into every expression on it.
+    parsed = payloads.select("geo_id", "fetched_at", "body", end.alias("_end"), F.explode(F.array(pair)).alias("_pair"))
+    whole = F.try_variant_get("_pair", "$[1]", "string") == F.col("_end")
+    parsed = parsed.withColumn("_doc", F.when(whole, F.try_variant_get("_pair", "$[0]", "variant")))
     d = F.col("_doc")
     rows = F.try_variant_get(d, "$.data", "array<variant>")
     parsed = parsed.withColumn("_data", rows).withColumn(

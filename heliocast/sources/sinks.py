@@ -9,7 +9,7 @@ such as a model fit, runs twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from heliocast.session import work_root
 
@@ -20,6 +20,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _file_system(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds anything besides markers and hidden files."""
+    fs, place = _file_system(spark, path)
+    return fs.exists(place) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(place))
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether a table is one file instead of a folder."""
+    fs, place = _file_system(spark, path)
+    return fs.getFileStatus(place).isFile()
+
+
 def append_table(df: DataFrame, path: str, sort_within: list[str] | None = None) -> None:
     """Append rows to a Parquet table folder, sorted within each file."""
     out = df.sortWithinPartitions(*sort_within) if sort_within else df

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from heliocast.operators.common import keep_latest
+from heliocast.sources.sinks import is_single_file, table_exists
 
 
 def write_version(df: DataFrame, table_path: str, batch_id: int) -> None:
@@ -19,10 +19,9 @@ def write_version(df: DataFrame, table_path: str, batch_id: int) -> None:
 def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str],
                 order: Sequence = ()) -> DataFrame | None:
     """Latest version per key: highest batch, then ``order`` within it."""
-    try:
-        rows = spark.read.parquet(table_path)
-    except AnalysisException:
+    if not table_exists(spark, table_path):
         return None
+    rows = spark.read.parquet(table_path)
     return keep_latest(rows, list(keys), [F.col("batch_id").desc(), *order]).drop("batch_id")
 
 
@@ -32,9 +31,8 @@ def stream_source(spark: SparkSession, table_path: str) -> tuple[str, str | None
     A file source watches folders; a table written as a single Parquet file
     is watched through its parent folder, filtered to that file name.
     """
-    files = spark.read.parquet(table_path).inputFiles()
     path = table_path.rstrip("/")
-    if len(files) == 1 and files[0].rstrip("/").endswith(path.split("://")[-1]):
+    if is_single_file(spark, path):
         parent, _, name = path.rpartition("/")
         return parent, name
     return path, None

@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from heliocast.constants import WEATHER_PARAMS
 from heliocast.operators import ingest as I
@@ -44,11 +44,11 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, station
             .parquet(f"{root}/own/batch_id={batch_id}"))
     finally:
         validated.unpersist()
-    try:
-        stored = spark.read.parquet(f"{root}/own")
-    except AnalysisException:
+    # A batch of rejected responses alone leaves a folder without files to infer a schema from.
+    fresh = spark.read.schema(own.schema).parquet(f"{root}/own/batch_id={batch_id}")
+    if fresh.isEmpty():
         return
-    fresh = spark.read.parquet(f"{root}/own/batch_id={batch_id}")
+    stored = spark.read.schema(T.StructType([*own.schema, T.StructField("batch_id", T.LongType())])).parquet(f"{root}/own")
     hours = fresh.select("day", "datetime_msc").distinct()
     touched = stored.join(hours, ["day", "datetime_msc"], "left_semi").drop("batch_id", "day")
     current = I.copy_to_aliases(I.latest_own_rows(touched), rules)
