@@ -29,7 +29,7 @@ from heliocast.llm.pieces import code_points, piece_starts
 
 VOCABULARY = "byte_bpe_50k.json"
 # Pieces and pairs of tokens that are remembered; beyond that a process starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 500_000
 _UNMADE = -1
 
 
@@ -128,6 +128,10 @@ class Bpe:
                 at -= size[token]
         return out
 
+    def encode_pieces(self, pieces: list[str]) -> Iterable[list[int]]:
+        """Ids of several pieces."""
+        return (self.encode_piece(piece.encode()) for piece in pieces)
+
     def _special_places(self, data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
         """Start and end of the special tokens written out in the texts."""
         whole, found = data.tobytes(), []
@@ -165,9 +169,10 @@ class Bpe:
         if max(len(self.known), len(self.pairs)) > REMEMBERED:
             self._forget()
         rows = [self.known.get(key, -1) for key in keys.tolist()]
-        for i in [i for i, row in enumerate(rows) if row < 0]:
-            piece = codes[starts[i]:ends[i]].tobytes().decode("utf-32-le").encode()
-            self.ids.extend(self.encode_piece(piece))
+        unknown = [i for i, row in enumerate(rows) if row < 0]
+        pieces = [codes[starts[i]:ends[i]].tobytes().decode("utf-32-le") for i in unknown]
+        for i, ids in zip(unknown, self.encode_pieces(pieces)):
+            self.ids.extend(ids)
             rows[i] = self.known[int(keys[i])] = len(self.begins) - 1
             self.begins.append(len(self.ids))
         return np.array(rows, np.int64)

@@ -7,6 +7,7 @@ its documents and its place in the stretch; any block is read without the others
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -32,12 +33,13 @@ class LibraryPieces(Bpe):
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        return self.library.encode(piece.decode(), add_special_tokens=False).ids
+    def encode_pieces(self, pieces: list[str]) -> Iterable[list[int]]:
+        return (found.ids for found in self.library.encode_batch_fast(pieces, add_special_tokens=False))
 
 
 @lru_cache(maxsize=2)
