@@ -16,6 +16,7 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate, chain, islice
 
 import ahocorasick
 import numpy as np
@@ -40,14 +41,87 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
-class Bpe:
+def special_tokens(definition: dict) -> dict[bytes, int]:
+    """Tokens that are never cut, with their ids."""
+    return {t["content"].encode(): t["id"] for t in definition["added_tokens"]}
+
+
+class PieceEncoder:
+    """Cuts texts into pieces and remembers the ids of those seen; subclasses encode the others."""
+
+    def __init__(self, special: dict[bytes, int]) -> None:
+        self.special = special
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[int, int] = {}
+        self.ids = array("I")
+        self.begins = array("q", [0])
+
+    def encode_pieces(self, pieces: list[str]) -> Iterable[list[int]]:
+        """Ids of several pieces."""
+        raise NotImplementedError
+
+    def _special_places(self, data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
+        """Start and end of the special tokens written out in the texts."""
+        whole, found = data.tobytes(), []
+        for token in self.special:
+            at = whole.find(token)
+            while at >= 0:
+                text = np.searchsorted(bounds, at, side="right")
+                if at + len(token) <= bounds[text]:
+                    found.append((at, at + len(token)))
+                at = whole.find(token, at + len(token))
+        return sorted(found)
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts of a block, and where each text's ids begin and end."""
+        cuts, specials = bounds, self._special_places(data, bounds)
+        if specials:
+            cuts = np.unique(np.concatenate([bounds, np.array(specials).ravel()]))
+        codes, char_cuts = code_points(data, cuts)
+        char_bounds = char_cuts[np.searchsorted(cuts, bounds)]
+        starts = piece_starts(codes, char_cuts)
+        for a, b in specials:
+            a, b = char_cuts[np.searchsorted(cuts, [a, b])]
+            starts = starts[(starts <= a) | (starts >= b)]
+        ends = np.append(starts[1:], len(codes))
+        keys, first, which = np.unique(range_hashes(codes, starts, ends), return_index=True, return_inverse=True)
+        rows = self._rows(keys, codes, starts[first], ends[first])
+
+        begins, after = (np.frombuffer(self.begins, np.int64)[rows + i][which] for i in (0, 1))
+        total = np.concatenate([[0], np.cumsum(after - begins)])
+        ids = np.frombuffer(self.ids, np.uint32)[np.repeat(begins - total[:-1], after - begins) + np.arange(total[-1])]
+        return ids, total[np.searchsorted(starts, char_bounds)]
+
+    def _rows(self, keys: np.ndarray, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Numbers under which the ids of some distinct pieces are remembered."""
+        if len(self.known) > REMEMBERED:
+            self._forget()
+        keys = keys.tolist()
+        rows = [self.known.get(key, -1) for key in keys]
+        unknown = [i for i, row in enumerate(rows) if row < 0]
+        if unknown:
+            text = codes.tobytes().decode("utf-32-le")
+            starts, ends = starts[unknown].tolist(), ends[unknown].tolist()
+            found = list(self.encode_pieces([text[a:b] for a, b in zip(starts, ends)]))
+            number, begin = len(self.begins) - 1, len(self.ids)
+            self.ids.extend(chain.from_iterable(found))
+            self.begins.extend(islice(accumulate(map(len, found), initial=begin), 1, None))
+            self.known.update(zip((keys[i] for i in unknown), range(number, number + len(unknown))))
+            for i, row in zip(unknown, range(number, number + len(unknown))):
+                rows[i] = row
+        return np.array(rows, np.int64)
+
+
+class Bpe(PieceEncoder):
     """Encoder and decoder for one vocabulary file of the ``tokenizers`` library."""
 
     def __init__(self, definition: str) -> None:
         parts = json.loads(definition)
         to_byte = _byte_of_character()
         vocab = {bytes(to_byte[c] for c in token): i for token, i in parts["model"]["vocab"].items()}
-        self.special = {t["content"].encode(): t["id"] for t in parts["added_tokens"]}
+        super().__init__(special_tokens(parts))
         merges = [m.split(" ") if isinstance(m, str) else m for m in parts["model"]["merges"]]
 
         entries = {i: token for token, i in [*vocab.items(), *self.special.items()]}
@@ -72,13 +146,7 @@ class Bpe:
             self.shorter[i] = next((vocab[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in vocab), -1)
             self.longest.add_word(token.decode("latin-1"), i)
         self.longest.make_automaton()
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[int, int] = {}
         self.pairs: dict[int, bool] = {}
-        self.ids = array("I")
-        self.begins = array("q", [0])
 
     def compatible(self, a: int, b: int) -> bool:
         """Whether merging leaves the border between ``a`` and ``b`` alone."""
@@ -130,53 +198,10 @@ class Bpe:
 
     def encode_pieces(self, pieces: list[str]) -> Iterable[list[int]]:
         """Ids of several pieces."""
+        if len(self.pairs) > REMEMBERED:
+            self.pairs.clear()
         return (self.encode_piece(piece.encode()) for piece in pieces)
 
-    def _special_places(self, data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
-        """Start and end of the special tokens written out in the texts."""
-        whole, found = data.tobytes(), []
-        for token in self.special:
-            at = whole.find(token)
-            while at >= 0:
-                text = np.searchsorted(bounds, at, side="right")
-                if at + len(token) <= bounds[text]:
-                    found.append((at, at + len(token)))
-                at = whole.find(token, at + len(token))
-        return sorted(found)
-
-    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts of a block, and where each text's ids begin and end."""
-        cuts, specials = bounds, self._special_places(data, bounds)
-        if specials:
-            cuts = np.unique(np.concatenate([bounds, np.array(specials).ravel()]))
-        codes, char_cuts = code_points(data, cuts)
-        char_bounds = char_cuts[np.searchsorted(cuts, bounds)]
-        starts = piece_starts(codes, char_cuts)
-        for a, b in specials:
-            a, b = char_cuts[np.searchsorted(cuts, [a, b])]
-            starts = starts[(starts <= a) | (starts >= b)]
-        ends = np.append(starts[1:], len(codes))
-        keys, first, which = np.unique(range_hashes(codes, starts, ends), return_index=True, return_inverse=True)
-        rows = self._rows(keys, codes, starts[first], ends[first])
-
-        begins, after = (np.frombuffer(self.begins, np.int64)[rows + i][which] for i in (0, 1))
-        total = np.concatenate([[0], np.cumsum(after - begins)])
-        ids = np.frombuffer(self.ids, np.uint32)[np.repeat(begins - total[:-1], after - begins) + np.arange(total[-1])]
-        return ids, total[np.searchsorted(starts, char_bounds)]
-
-    def _rows(self, keys: np.ndarray, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Numbers under which the ids of some distinct pieces are remembered."""
-        if max(len(self.known), len(self.pairs)) > REMEMBERED:
-            self._forget()
-        rows = [self.known.get(key, -1) for key in keys.tolist()]
-        unknown = [i for i, row in enumerate(rows) if row < 0]
-        pieces = [codes[starts[i]:ends[i]].tobytes().decode("utf-32-le") for i in unknown]
-        for i, ids in zip(unknown, self.encode_pieces(pieces)):
-            self.ids.extend(ids)
-            rows[i] = self.known[int(keys[i])] = len(self.begins) - 1
-            self.begins.append(len(self.ids))
-        return np.array(rows, np.int64)
-
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """Bytes of a sequence of ids."""
         sizes = self.sizes[ids]

@@ -7,6 +7,7 @@ its documents and its place in the stretch; any block is read without the others
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterable, Iterator
@@ -21,18 +22,18 @@ from tokenizers import Tokenizer
 
 from heliocast.llm import range_coder, tables
 from heliocast.llm.arrow_text import text_blocks
-from heliocast.llm.bpe import Bpe, read_vocabulary
+from heliocast.llm.bpe import PieceEncoder, read_vocabulary, special_tokens
 from heliocast.session import fresh_path
 
 END_ID = 0
 BLOCK_IDS = 1 << 20
 
 
-class LibraryPieces(Bpe):
+class LibraryPieces(PieceEncoder):
     """Ids by the ``tokenizers`` library, which sees each distinct piece of text once."""
 
     def __init__(self, definition: str) -> None:
-        super().__init__(definition)
+        super().__init__(special_tokens(json.loads(definition)))
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
@@ -47,7 +48,7 @@ def _library(definition: str) -> LibraryPieces:
     return LibraryPieces(definition)
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], encoder: Bpe) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def _blocks(batches: Iterable[pa.RecordBatch], encoder: PieceEncoder) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Document ids, counts of token ids and the token ids, whole documents at a time."""
     docs: list[pa.Array] = []
     counts: list[np.ndarray] = []
