@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ FEATURES: tuple[str, ...] = ("site_code", *WEATHER_PARAMS, "month", "hour", "def
 MISSING_FEATURE = -1.0e9
 KEY = ("gtp", "datetime_msc")
 _UNIT = float(2 ** 53)
+# Rows of one partition of a feature frame: about 8 MB of features.
+PARTITION_ROWS = 20_000
 
 
 def unit_hash(cols: Sequence[Column | str], *salt: int) -> Column:
@@ -57,8 +60,12 @@ def poisson_one(u: Column, top: int = 20) -> Column:
 def bootstrap_weights(df: DataFrame, seed: int, bags: int = 3, keys: Sequence[str] = KEY) -> DataFrame:
     """One row per input row and bag with its bootstrap count as ``weight``."""
     bag_ids = F.explode(F.sequence(F.lit(1), F.lit(bags))).alias("bag")
-    with_bag = df.select("*", bag_ids)
-    return with_bag.withColumn("weight", poisson_one(unit_hash([*keys, "bag"], seed, 0xB0)).cast("int"))
+    return df.select("*", bag_ids).withColumn("weight", bag_weight(F.col("bag"), seed, keys))
+
+
+def bag_weight(bag: Column, seed: int, keys: Sequence[str] = KEY) -> Column:
+    """How often a row is drawn into ``bag``."""
+    return poisson_one(unit_hash([*keys, bag], seed, 0xB0)).cast("int")
 
 
 def assemble(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -69,6 +76,22 @@ def assemble(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     return vec.transform(filled).drop(*[f"_x_{c}" for c in features])
 
 
+def feature_frame(df: DataFrame, features: Sequence[str] = FEATURES, keys: Sequence[str] = KEY) -> DataFrame:
+    """Assembled rows, cached in a layout that only the rows themselves decide.
+
+    MLlib samples rows partition by partition.  Rows are therefore dealt by
+    key into as many partitions as their number asks for and sorted there, so
+    a fit does not change with the session's shuffle settings.
+    """
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    parts = max(1, math.ceil(source.count() / PARTITION_ROWS))
+    rows = assemble(source.repartition(parts, *keys).sortWithinPartitions(*keys), features)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows.count()
+    source.unpersist()
+    return rows
+
+
 @dataclass
 class BoostConfig:
     """Model settings in the usual boosting vocabulary, mapped onto MLlib.
@@ -127,18 +150,14 @@ def fit_bagged(rows: DataFrame, config: BoostConfig, seed: int, bags: int = 3,
     drops a row from that bag, a count of k counts it k times.  The bags are
     independent, so their fits are submitted concurrently (as MLlib's own
     tuning does with ``parallelism``) and share the cluster's task slots.
+    All of them read the caller's cached rows.
     """
-    weighted = bootstrap_weights(rows.select(*KEY, "features", "label"), seed, bags).where(F.col("weight") > 0)
-    weighted = weighted.withColumn("weight", F.col("weight").cast("double")).persist()
-    weighted.count()
-    try:
-        def fit(bag: int) -> GBTRegressionModel:
-            return fit_boosted(weighted.where(F.col("bag") == bag), config, "weight")
+    def fit(bag: int) -> GBTRegressionModel:
+        weighted = rows.select("features", "label", bag_weight(F.lit(bag), seed).cast("double").alias("weight"))
+        return fit_boosted(weighted.where(F.col("weight") > 0), config, "weight")
 
-        with ThreadPoolExecutor(max_workers=parallelism or bags) as pool:
-            return list(pool.map(fit, range(1, bags + 1)))
-    finally:
-        weighted.unpersist()
+    with ThreadPoolExecutor(max_workers=parallelism or bags) as pool:
+        return list(pool.map(fit, range(1, bags + 1)))
 
 
 def validation_curve(model: GBTRegressionModel, valid: DataFrame) -> list[float]:
@@ -150,26 +169,33 @@ def early_stopped(train: DataFrame, valid: DataFrame, config: BoostConfig, round
                   patience: int) -> tuple[GBTRegressionModel, list[float], int]:
     """Boosting with early stopping on validation RMSE.
 
-    MLlib draws every round's row subsample from one stream per row, so a fit
-    cannot be resumed or extended round by round with the same trees.  The
-    model is fitted once up to ``rounds``; the validation curve then gives
-    the stopping round (``patience`` rounds after the best one), which is
-    the round boosting would have stopped at.  Returns the model, the curve
-    up to the stopping round and the best round (1-based, earliest on ties).
-    Metrics of the model cut to the best round come from the per-round
-    losses (see ``round_losses``), without refitting.
+    MLlib cannot extend a fit, so boosting starts with twice the patience in
+    rounds and is repeated with twice as many until the validation curve has
+    gone ``patience`` rounds without a new lowest value, or ``rounds`` are
+    reached.  Returns the model, the curve up to the stopping round and the
+    best round (1-based, earliest on ties).  Metrics of the model cut to the
+    best round come from the per-round losses (see ``round_losses``), without
+    refitting.
     """
-    model = fit_boosted(train, config, n_trees=rounds)
-    curve = validation_curve(model, valid)
+    fitted = min(rounds, 2 * patience)
+    while True:
+        model = fit_boosted(train, config, n_trees=fitted)
+        curve = validation_curve(model, valid)
+        best, stop = stopping_round(curve, patience)
+        if stop is not None or fitted == rounds:
+            return model, curve[:stop], best
+        fitted = min(rounds, 2 * fitted)
+
+
+def stopping_round(curve: Sequence[float], patience: int) -> tuple[int, int | None]:
+    """Best round so far, and the round at which patience ran out, if it did."""
     best = 0
-    stop = len(curve)
     for i, v in enumerate(curve):
         if v < curve[best]:
             best = i
         if i - best >= patience:
-            stop = i + 1
-            break
-    return model, curve[:stop], best + 1
+            return best + 1, i + 1
+    return best + 1, None
 
 
 def round_losses(model: GBTRegressionModel, rows: DataFrame) -> list[float]:

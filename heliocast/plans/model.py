@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,12 +39,6 @@ DEFAULT_TREES = 10
 DEFAULT_ROUNDS = 60
 
 
-def _assembled(df: DataFrame) -> DataFrame:
-    rows = ML.assemble(df).persist(StorageLevel.MEMORY_AND_DISK)
-    rows.count()
-    return rows
-
-
 def holdout_split(spark: SparkSession, tables_dir: str | Tables, seed: int = DEFAULT_SEED,
                   share: float = 0.8,
                   run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -65,15 +58,16 @@ def bootstrap_bags(spark: SparkSession, tables_dir: str | Tables, seed: int = DE
 def fit_boosted(spark: SparkSession, tables_dir: str | Tables, n_trees: int = DEFAULT_TREES,
                 run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Raw prediction of one boosted-tree model for every scoring row."""
-    train = _assembled(PD.model_inputs(spark, tables_dir, run_ts))
+    train = ML.feature_frame(PD.model_inputs(spark, tables_dir, run_ts))
     model = ML.fit_boosted(train, ML.BoostConfig(n_trees=n_trees))
+    train.unpersist()
     score = ML.assemble(PD.scoring_inputs(spark, tables_dir, run_ts))
     return model.transform(score).select("gtp", "datetime_msc", "prediction")
 
 
 def _bagged_models(spark: SparkSession, tables_dir: str | Tables, run_ts: dt.datetime,
-                   n_trees: int, seed: int, bags: int):
-    train = _assembled(PD.model_inputs(spark, tables_dir, run_ts))
+                   n_trees: int, seed: int, bags: int, days: int = TRAINING_LOOKBACK_DAYS):
+    train = ML.feature_frame(PD.model_inputs(spark, tables_dir, run_ts, days))
     models = ML.fit_bagged(train, ML.BoostConfig(n_trees=n_trees), seed, bags)
     train.unpersist()
     return models
@@ -81,10 +75,11 @@ def _bagged_models(spark: SparkSession, tables_dir: str | Tables, run_ts: dt.dat
 
 def bagged_predictions(spark: SparkSession, tables_dir: str | Tables,
                        run_ts: dt.datetime = DEFAULT_RUN_TS, n_trees: int = DEFAULT_TREES,
-                       seed: int = DEFAULT_SEED, bags: int = 3, models=None) -> DataFrame:
+                       seed: int = DEFAULT_SEED, bags: int = 3, models=None,
+                       days: int = TRAINING_LOOKBACK_DAYS) -> DataFrame:
     """Scoring set with the bagged ensemble's raw prediction × bias coefficient."""
-    models = models or _bagged_models(spark, tables_dir, run_ts, n_trees, seed, bags)
-    score = PD.prepare_scoring_set(spark, tables_dir, run_ts)
+    models = models or _bagged_models(spark, tables_dir, run_ts, n_trees, seed, bags, days)
+    score = PD.prepare_scoring_set(spark, tables_dir, run_ts, days)
     rows = ML.assemble(score.withColumn("site_code", site_code_of("gtp")))
     scored = ML.predict(models, rows)
     return scored.withColumn("prediction", F.col("prediction") * F.lit(BIAS_COEFFICIENT)).drop(
@@ -103,8 +98,7 @@ def fit_early_stopped(spark: SparkSession, tables_dir: str | Tables, rounds: int
                       patience: int = EARLY_STOPPING_PATIENCE, seed: int = DEFAULT_SEED,
                       run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Per boosting round, the validation RMSE, up to the stopping round."""
-    rows = ML.holdout_split(PD.model_inputs(spark, tables_dir, run_ts), seed)
-    rows = _assembled(rows)
+    rows = ML.feature_frame(ML.holdout_split(PD.model_inputs(spark, tables_dir, run_ts), seed))
     train, valid = rows.where(F.col("fold") == "train"), rows.where(F.col("fold") == "valid")
     _, curve, best = ML.early_stopped(train, valid, ML.BoostConfig(), rounds, patience)
     rows.unpersist()
@@ -145,7 +139,7 @@ def day_ahead_forecast(spark: SparkSession, tables_dir: str | Tables,
     ``streaming.actuals``) for the seasonal ceiling.  Returns the rows
     appended to the forecast table.
     """
-    scored = bagged_predictions(spark, tables_dir, run_ts, n_trees, seed)
+    scored = bagged_predictions(spark, tables_dir, run_ts, n_trees, seed, days=days)
     rows = PF.bound_predictions(spark, tables_dir, scored, run_ts, days, recent_days,
                                 forecast_table, forecast_id, history_actuals)
     counts = row_and_site_counts(rows).first()
@@ -155,7 +149,9 @@ def day_ahead_forecast(spark: SparkSession, tables_dir: str | Tables,
 
 def daily_forecast_run(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
                        n_trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED,
-                       batches_path: str | None = None, forecast_table: str | None = None) -> DataFrame:
+                       batches_path: str | None = None, forecast_table: str | None = None,
+                       days: int = TRAINING_LOOKBACK_DAYS,
+                       history_actuals: DataFrame | None = None) -> DataFrame:
     """The whole daily job: ingest today's responses, then forecast.
 
     The forecast stage reads the stored history (with the batch just
@@ -164,7 +160,8 @@ def daily_forecast_run(spark: SparkSession, tables_dir: str, run_ts: dt.datetime
     """
     PI.ingest_weather(spark, tables_dir, batches_path)
     history = PI.history_tables(spark, tables_dir, batches_path)
-    return day_ahead_forecast(spark, history, run_ts, n_trees, seed, forecast_table)
+    return day_ahead_forecast(spark, history, run_ts, n_trees, seed, forecast_table, days,
+                              history_actuals=history_actuals)
 
 
 def latest_forecast(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,

@@ -101,6 +101,42 @@ def test_early_stopping_laws(planted):
     assert full[:len(curve)] == pytest.approx(curve)
 
 
+def test_boosting_ends_before_its_limit(planted):
+    rows = ML.holdout_split(planted, 3)
+    train, valid = rows.where("fold = 'train'"), rows.where("fold = 'valid'")
+    model, curve, best = ML.early_stopped(train, valid, ML.BoostConfig(learning_rate=1.6), 5000, 3)
+    assert len(curve) == best + 3
+    assert model.getNumTrees < 5000
+
+
+def test_stopping_round():
+    assert ML.stopping_round([5.0, 4.0, 4.0, 4.5], 2) == (2, 4)
+    assert ML.stopping_round([5.0, 4.0, 3.0], 2) == (3, None)
+
+
+def test_fits_do_not_depend_on_shuffle_partitions(spark):
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
+    before = {name: spark.conf.get(name) for name in settings}
+    found = []
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for partitions in ("5", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            rows = PM.fit_bagged(spark, data_dir("sf0.1"), n_trees=3)
+            found.append(sorted(map(tuple, rows.collect())))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found[0] and found[0] == found[1]
+
+
+def test_training_lookback_reaches_the_model(spark):
+    d = data_dir("sf0.1")
+    short = PM.bagged_predictions(spark, d, n_trees=2, days=10).select("gtp", "datetime_msc", "prediction")
+    full = PM.bagged_predictions(spark, d, n_trees=2).select("gtp", "datetime_msc", "prediction")
+    assert not short.exceptAll(full).isEmpty()
+
+
 def test_split_counts_total_internal_nodes(spark, planted, scratch):
     models = ML.fit_bagged(planted, ML.BoostConfig(n_trees=3, learning_rate=0.2), seed=2, bags=2)
     paths = []
