@@ -27,6 +27,8 @@ from heliocast.session import fresh_path
 
 END_ID = 0
 BLOCK_IDS = 1 << 20
+# The library's result for a piece is far larger than its ids, so few are held at once.
+BATCH_PIECES = 4096
 
 
 class LibraryPieces(PieceEncoder):
@@ -40,7 +42,9 @@ class LibraryPieces(PieceEncoder):
         self.library.no_padding()
 
     def encode_pieces(self, pieces: list[str]) -> Iterable[list[int]]:
-        return (found.ids for found in self.library.encode_batch_fast(pieces, add_special_tokens=False))
+        for first in range(0, len(pieces), BATCH_PIECES):
+            for found in self.library.encode_batch_fast(pieces[first:first + BATCH_PIECES], add_special_tokens=False):
+                yield found.ids
 
 
 @lru_cache(maxsize=2)
