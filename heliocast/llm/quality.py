@@ -4,6 +4,7 @@ Each document's histograms of character classes and of common words are
 compared with references by Jensen-Shannon distance.  The references are the
 mean histograms of each language over all documents that pass the counting
 rules, so one source or one very long text has no more say than its documents.
+Documents of a language too rare for a reference are judged by the counts alone.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,7 +141,19 @@ def distances(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _HISTOGRAMS = ("classes", "common")
-References = tuple[np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class References:
+    """Class and word histograms, one row for each of the languages."""
+
+    langs: list[str]
+    classes: np.ndarray
+    common: np.ndarray
+
+
+def _languages(column: pa.Array) -> pa.Array:
+    return column.cast(pa.string()).fill_null("")
 
 
 def measure_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -171,9 +185,9 @@ def _mean_histograms(measures: DataFrame, limits: Limits, near: References | Non
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = _measured(batch)
-            passed = judge(found, near, limits)["kept"] if near else ~_base_failed(found, limits)
+            passed = judge(found, batch.column("lang"), near, limits)["kept"] if near else ~_base_failed(found, limits)
             shares = np.hstack([np.ones((len(passed), 1)), *(_shares(found[c]) for c in _HISTOGRAMS)])
-            langs = np.array(batch.column("lang").fill_null("").to_pylist(), dtype=object)
+            langs = np.array(_languages(batch.column("lang")).to_pylist(), dtype=object)
             for lang in set(langs[passed]):
                 sums = shares[passed & (langs == lang)].sum(axis=0)
                 yield pa.record_batch([pa.array([lang] * len(sums)), pa.array(np.arange(len(sums))), pa.array(sums)],
@@ -186,11 +200,11 @@ def _mean_histograms(measures: DataFrame, limits: Limits, near: References | Non
     rows = sums.join(large, "lang", "left_semi").orderBy("lang", "i").collect()
     means = np.array([r.x for r in rows]).reshape(-1, 2 + len(CHARACTER_CLASSES) + len(COMMON_WORDS))
     means = means[:, 1:] / means[:, :1]
-    return means[:, :len(CHARACTER_CLASSES)], means[:, len(CHARACTER_CLASSES):]
+    return References([r.lang for r in rows if r.i == 0], means[:, :len(CHARACTER_CLASSES)], means[:, len(CHARACTER_CLASSES):])
 
 
 def language_references(measures: DataFrame, limits: Limits = Limits()) -> References:
-    """Class and word histograms of each language, one row per language.
+    """References of every language with enough documents.
 
     A first mean still holds the odd texts that pass the counting rules.  The
     references are the means over the texts within the limits of that one.
@@ -198,14 +212,14 @@ def language_references(measures: DataFrame, limits: Limits = Limits()) -> Refer
     return _mean_histograms(measures, limits, _mean_histograms(measures, limits, None))
 
 
-def judge(found: dict[str, np.ndarray], references: References, limits: Limits) -> dict[str, np.ndarray]:
-    """The counts with distances and verdict added."""
-    classes, common = references
-    class_distance, word_distance = distances(found["classes"], classes), distances(found["common"], common)
+def judge(found: dict[str, np.ndarray], langs: pa.Array, references: References, limits: Limits) -> dict[str, np.ndarray]:
+    """The counts with distances and verdict added; distances count only for languages that have a reference."""
+    class_distance, word_distance = distances(found["classes"], references.classes), distances(found["common"], references.common)
+    known = pc.is_in(_languages(langs), value_set=pa.array(references.langs, pa.string())).to_numpy(zero_copy_only=False)
     far = (((class_distance > limits.class_distance) & (found["word_chars"] >= limits.class_guard))
            | ((word_distance > limits.word_distance) & (found["n_words"] >= limits.word_guard)))
     base_failed = _base_failed(found, limits)
-    return found | {"base_failed": base_failed, "kept": ~base_failed & ~(far & (len(classes) > 0)),
+    return found | {"base_failed": base_failed, "kept": ~base_failed & ~(far & known),
                     "class_distance": class_distance, "word_distance": word_distance}
 
 
@@ -218,15 +232,15 @@ def quality_report(docs: DataFrame, limits: Limits = Limits(), id_col: str = "do
     """One row per document with its counts, distances and verdict.
 
     Null and blank texts have no words and fail.  Repeated rows are judged alike.
-    A null language is one like the others.  When no document passes the counting
-    rules there is no reference, and those rules alone decide.
+    A null language is one like the others.  For a language without reference the
+    counting rules alone decide.
     """
     measures = materialize(measure_documents(docs, id_col, text_col, lang_col))
     references = language_references(measures, limits)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = judge(_measured(batch), references, limits)
+            found = judge(_measured(batch), batch.column("lang"), references, limits)
             yield pa.record_batch([batch.column("doc_id"), *(pa.array(found[c]) for c in _REPORT)], ["doc_id", *_REPORT])
 
     kind = measures.schema["doc_id"].dataType.simpleString()
@@ -244,7 +258,7 @@ def keep_good(docs: DataFrame, limits: Limits = Limits(), text_col: str = "text"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_blocks(batches, text_col):
-            yield rows.filter(pa.array(judge(measure(data, bounds), references, limits)["kept"]))
+            yield rows.filter(pa.array(judge(measure(data, bounds), rows.column(lang_col), references, limits)["kept"]))
 
     return docs.mapInArrow(run, docs.schema)
 
