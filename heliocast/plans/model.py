@@ -34,9 +34,8 @@ DEFAULT_SEED = 1500
 # Trees per model in routine runs; the production setting of 10,000 rounds
 # at a 0.018 rate is far beyond what MLlib fits in a daily window.
 DEFAULT_TREES = 10
-# Round limit of an early-stopped fit in routine runs; production boosting
-# allows 10,000 rounds.
-DEFAULT_ROUNDS = 60
+# Round limit of an early-stopped fit; patience usually ends it long before.
+DEFAULT_ROUNDS = 10_000
 
 
 def holdout_split(spark: SparkSession, tables_dir: str | Tables, seed: int = DEFAULT_SEED,

@@ -1,5 +1,6 @@
 """Laws of the model steps: seeded randomness, fit quality, stopping, bounds."""
 
+import inspect
 import math
 
 import pytest
@@ -109,6 +110,13 @@ def test_boosting_ends_before_its_limit(planted):
     assert model.getNumTrees < 5000
 
 
+def test_default_limits_leave_the_end_to_patience():
+    def default(job, name):
+        return inspect.signature(job).parameters[name].default
+
+    assert (default(PM.fit_early_stopped, "rounds"), default(PM.fit_early_stopped, "patience")) == (10_000, 200)
+
+
 def test_stopping_round():
     assert ML.stopping_round([5.0, 4.0, 4.0, 4.5], 2) == (2, 4)
     assert ML.stopping_round([5.0, 4.0, 3.0], 2) == (3, None)
