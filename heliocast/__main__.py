@@ -54,9 +54,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--run-ts", type=_run_ts, default=DEFAULT_RUN_TS, help="run instant, ISO format")
     parser.add_argument("--trees", type=int, default=model.DEFAULT_TREES, help="trees per bagged model")
     parser.add_argument("--seed", type=int, default=model.DEFAULT_SEED)
-    parser.add_argument("--trials", type=int, default=tuning.QUICK_TRIALS)
-    parser.add_argument("--rounds", type=int, default=tuning.QUICK_ROUNDS)
-    parser.add_argument("--timeout", type=float, default=tuning.QUICK_TIMEOUT)
+    parser.add_argument("--trials", type=int, default=tuning.DEFAULT_TRIALS)
+    parser.add_argument("--rounds", type=int, default=tuning.DEFAULT_ROUNDS)
+    parser.add_argument("--timeout", type=float, default=tuning.DEFAULT_TIMEOUT)
     parser.add_argument("--forecast-table", help="append-only forecast table (default: under the work root)")
     parser.add_argument("--name", choices=sorted(REPORTS), help="report to write (job 'report')")
     parser.add_argument("--out", help="Parquet folder for the report (job 'report')")

@@ -115,6 +115,8 @@ def test_default_limits_leave_the_end_to_patience():
         return inspect.signature(job).parameters[name].default
 
     assert (default(PM.fit_early_stopped, "rounds"), default(PM.fit_early_stopped, "patience")) == (10_000, 200)
+    for search in (PT.search_on, PT.search_parameters, PT.tune_model):
+        assert [default(search, n) for n in ("n_trials", "timeout", "rounds", "patience")] == [1000, 3600, 10_000, 200]
 
 
 def test_stopping_round():
