@@ -165,10 +165,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3, se
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3, seed: int = 42) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, for each group of near duplicates."""
-    repeats = (near_duplicates(docs, shingle, max_distance, seed)
-               .where("doc_id > component_id").select("doc_id").distinct())
-    return docs.join(repeats, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    """``docs`` with one row, that of the smallest id, for each group of near duplicates.
+
+    Of repeated ids one row is left; a null id is left only if the group has no other.
+    """
+    rows, row = tables.numbered(docs)
+    keys = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row")).alias("doc_id"), "text")
+    repeats = (near_duplicates(keys, shingle, max_distance, seed)
+               .where("doc_id.row != component_id.row").select(F.col("doc_id.row").alias(row)))
+    return rows.join(repeats, row, "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heliocast.session import fresh_path
 
@@ -19,6 +20,14 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` stored with a number for every row, and that column's name.
+
+    It is stored because the numbers could differ each time ``df`` is computed.
+    """
+    row = unused_name(df, "row")
+    return stored(df.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+
 
 def stored(df: DataFrame, kind: str) -> DataFrame:
     """``df`` written as a Parquet table in the shared work folder and read again.
