@@ -155,9 +155,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, least
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, least_percent: int = 5) -> DataFrame:
-    """``docs`` without the contaminated ones; rows that share an id go together."""
-    bad = contamination(docs, benchmark, window, least_percent).where("contaminated").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    """``docs`` without the contaminated rows, whatever their ids."""
+    rows, row = tables.numbered(docs)
+    bad = (contamination(rows, benchmark, window, least_percent, id_col=row)
+           .where("contaminated").select(F.col("doc_id").alias(row)))
+    return rows.join(bad, row, "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
