@@ -16,7 +16,6 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, islice
 
 import ahocorasick
 import numpy as np
@@ -25,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliocast.llm import tables
-from heliocast.llm.arrow_text import range_hashes, text_blocks
+from heliocast.llm.arrow_text import text_blocks
 from heliocast.llm.pieces import code_points, piece_starts
 
 VOCABULARY = "byte_bpe_50k.json"
 # Pieces and pairs of tokens that are remembered; beyond that a process starts afresh.
 REMEMBERED = 500_000
+REMEMBERED_BYTES = 16 << 20
+STRETCH_BYTES = 4 << 20
 _UNMADE = -1
 
 
@@ -46,6 +47,12 @@ def special_tokens(definition: dict) -> dict[bytes, int]:
     return {t["content"].encode(): t["id"] for t in definition["added_tokens"]}
 
 
+def word_borders(data: np.ndarray) -> np.ndarray:
+    """Blanks between two ASCII letters: whatever stands before one never changes the pieces after it."""
+    letters = ((data | 32) >= 0x61) & ((data | 32) <= 0x7A)
+    return np.flatnonzero((data[1:-1] == 0x20) & letters[:-2] & letters[2:]) + 1
+
+
 class PieceEncoder:
     """Cuts texts into pieces and remembers the ids of those seen; subclasses encode the others."""
 
@@ -54,17 +61,24 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known: dict[bytes, int] = {}
+        self.held = 0
         self.ids = array("I")
         self.begins = array("q", [0])
 
-    def encode_pieces(self, pieces: list[str]) -> Iterable[list[int]]:
+    def encode_pieces(self, pieces: list[bytes]) -> Iterable[list[int]]:
         """Ids of several pieces."""
         raise NotImplementedError
 
+    def piece_starts(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Bytes at which pieces start; ``cuts`` are bounds that none of them crosses."""
+        codes, char_cuts = code_points(data, cuts)
+        starts = piece_starts(codes, char_cuts)
+        return starts if len(codes) == len(data) else np.flatnonzero((data & 0xC0) != 0x80)[starts]
+
     def _special_places(self, data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
         """Start and end of the special tokens written out in the texts."""
-        whole, found = data.tobytes(), []
+        whole, found = data.tobytes() if self.special else b"", []
         for token in self.special:
             at = whole.find(token)
             while at >= 0:
@@ -75,41 +89,58 @@ class PieceEncoder:
         return sorted(found)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts of a block, and where each text's ids begin and end."""
+        """Ids of all texts of a block, and where each text's ids begin and end.
+
+        Long texts are encoded in stretches, so they need little more memory than their ids.
+        """
+        if len(data) <= STRETCH_BYTES:
+            return self._encode_stretch(data, bounds)
+        borders = word_borders(data)
+        near = np.searchsorted(borders, np.arange(STRETCH_BYTES // 2, len(data), STRETCH_BYTES // 2))
+        cuts = np.union1d(bounds, borders[near[near < len(borders)]])
+        ids, counts = [], []
+        first = 0
+        while first < len(cuts) - 1:
+            last = max(int(np.searchsorted(cuts, cuts[first] + STRETCH_BYTES, side="right")) - 1, first + 1)
+            found, ends = self._encode_stretch(data[cuts[first]:cuts[last]], cuts[first:last + 1] - cuts[first])
+            ids.append(found)
+            counts.append(np.diff(ends))
+            first = last
+        total = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+        return np.concatenate(ids), total[np.searchsorted(cuts, bounds)]
+
+    def _encode_stretch(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         cuts, specials = bounds, self._special_places(data, bounds)
         if specials:
             cuts = np.unique(np.concatenate([bounds, np.array(specials).ravel()]))
-        codes, char_cuts = code_points(data, cuts)
-        char_bounds = char_cuts[np.searchsorted(cuts, bounds)]
-        starts = piece_starts(codes, char_cuts)
-        for a, b in specials:
-            a, b = char_cuts[np.searchsorted(cuts, [a, b])]
-            starts = starts[(starts <= a) | (starts >= b)]
-        ends = np.append(starts[1:], len(codes))
-        keys, first, which = np.unique(range_hashes(codes, starts, ends), return_index=True, return_inverse=True)
-        rows = self._rows(keys, codes, starts[first], ends[first])
+        starts = self.piece_starts(data, cuts)
+        if specials:
+            begins, ends = np.array(specials).T
+            starts = starts[starts >= np.append(0, ends)[np.searchsorted(begins, starts)]]
+        offsets = np.append(starts, len(data)).astype(np.int64)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+        rows, which = self._rows(pieces.dictionary.to_pylist()), pieces.indices.to_numpy()
 
         begins, after = (np.frombuffer(self.begins, np.int64)[rows + i][which] for i in (0, 1))
         total = np.concatenate([[0], np.cumsum(after - begins)])
         ids = np.frombuffer(self.ids, np.uint32)[np.repeat(begins - total[:-1], after - begins) + np.arange(total[-1])]
-        return ids, total[np.searchsorted(starts, char_bounds)]
+        return ids, total[np.searchsorted(starts, bounds)]
 
-    def _rows(self, keys: np.ndarray, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def _rows(self, pieces: list[bytes]) -> np.ndarray:
         """Numbers under which the ids of some distinct pieces are remembered."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > REMEMBERED or self.held > REMEMBERED_BYTES:
             self._forget()
-        keys = keys.tolist()
-        rows = [self.known.get(key, -1) for key in keys]
+        rows = [self.known.get(piece, -1) for piece in pieces]
         unknown = [i for i, row in enumerate(rows) if row < 0]
         if unknown:
-            text = codes.tobytes().decode("utf-32-le")
-            starts, ends = starts[unknown].tolist(), ends[unknown].tolist()
-            found = list(self.encode_pieces([text[a:b] for a, b in zip(starts, ends)]))
-            number, begin = len(self.begins) - 1, len(self.ids)
-            self.ids.extend(chain.from_iterable(found))
-            self.begins.extend(islice(accumulate(map(len, found), initial=begin), 1, None))
-            self.known.update(zip((keys[i] for i in unknown), range(number, number + len(unknown))))
-            for i, row in zip(unknown, range(number, number + len(unknown))):
+            fresh = [pieces[i] for i in unknown]
+            number = len(self.begins) - 1
+            for found in self.encode_pieces(fresh):
+                self.ids.extend(found)
+                self.begins.append(len(self.ids))
+            self.held += sum(map(len, fresh))
+            self.known.update(zip(fresh, range(number, number + len(fresh))))
+            for i, row in zip(unknown, range(number, number + len(fresh))):
                 rows[i] = row
         return np.array(rows, np.int64)
 
@@ -196,11 +227,11 @@ class Bpe(PieceEncoder):
                 at -= size[token]
         return out
 
-    def encode_pieces(self, pieces: list[str]) -> Iterable[list[int]]:
+    def encode_pieces(self, pieces: list[bytes]) -> Iterable[list[int]]:
         """Ids of several pieces."""
         if len(self.pairs) > REMEMBERED:
             self.pairs.clear()
-        return (self.encode_piece(piece.encode()) for piece in pieces)
+        return map(self.encode_piece, pieces)
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """Bytes of a sequence of ids."""

@@ -41,9 +41,10 @@ class LibraryPieces(PieceEncoder):
         self.library.no_truncation()
         self.library.no_padding()
 
-    def encode_pieces(self, pieces: list[str]) -> Iterable[list[int]]:
+    def encode_pieces(self, pieces: list[bytes]) -> Iterable[list[int]]:
         for first in range(0, len(pieces), BATCH_PIECES):
-            for found in self.library.encode_batch_fast(pieces[first:first + BATCH_PIECES], add_special_tokens=False):
+            texts = [piece.decode() for piece in pieces[first:first + BATCH_PIECES]]
+            for found in self.library.encode_batch_fast(texts, add_special_tokens=False):
                 yield found.ids
 
 
