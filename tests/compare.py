@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,10 @@ TABLES = ("stations", "site_aliases", "weather_payloads", "weather", "sites",
 SQL_DIR = Path(__file__).resolve().parents[1] / "heliocast" / "plans" / "sql"
 
 
+def data_dir(name: str) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:

@@ -6,7 +6,7 @@ import re
 
 import pandas as pd
 import pytest
-from conftest import data_dir
+from compare import data_dir
 from pyspark.sql import functions as F
 
 from heliocast.constants import WEATHER_PARAMS

@@ -4,7 +4,7 @@ import inspect
 import math
 
 import pytest
-from conftest import data_dir
+from compare import data_dir
 from pyspark.sql import functions as F
 
 from heliocast.constants import SOLAR_RADIATION, WEATHER_PARAMS

@@ -4,7 +4,7 @@ import contextlib
 import io
 
 import pytest
-from conftest import data_dir
+from compare import data_dir
 
 from heliocast.plans import datasets, forecast, meters
 

@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from conftest import data_dir
+from compare import data_dir
 from pyspark.sql import functions as F
 
 from heliocast.operators import bounds as B

@@ -5,7 +5,7 @@ import os
 import shutil
 from pathlib import Path
 
-from conftest import data_dir
+from compare import data_dir
 from pyspark.sql import functions as F
 
 from heliocast.operators.meters import generation_points
