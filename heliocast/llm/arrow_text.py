@@ -36,9 +36,9 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return data + ((data >= 0x41) & (data <= 0x5A)).astype(np.uint8) * np.uint8(32)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
+def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES,
                 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Rows, text bytes and text bounds, about ``BLOCK_BYTES`` of text at a time.
+    """Rows, text bytes and text bounds, about ``size`` bytes of text at a time.
 
     Text ``i`` of the rows is ``data[bounds[i]:bounds[i + 1]]``; null is empty.
     One text longer than a block makes a block of its own.
@@ -52,7 +52,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
         data = np.frombuffer(values, np.uint8) if values is not None else np.empty(0, np.uint8)
         first = 0
         while first < len(texts):
-            last = int(np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, side="right")) - 1
+            last = int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1
             last = min(max(last, first + 1), len(texts))
             yield (batch.slice(first, last - first), data[bounds[first]:bounds[last]],
                    bounds[first:last + 1] - bounds[first])

@@ -2,9 +2,10 @@
 
 A block is cut into lanes that are coded side by side, one id of each lane per
 step, and share one model that starts anew with the block.  The order-2 and the
-order-1 context each predict the id that followed them last; order 0 counts all
-ids.  How often each prediction came true, by their record so far, mixes the
-three into the probabilities of one range coder.
+order-1 context each put their probability on the id that followed them last;
+order 0 spreads its own over all ids by their counts.  The three distributions
+are added up by weight into the one by which the range coder codes each id.  The
+weights are how often each context was right before, given its record.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ import numpy as np
 STEPS = 128
 _HEADER = struct.Struct("<IIII")
 _CONTEXTS = 1 << 18
-_MIX_BITS, _ID_BITS = 16, 24
+_TOTAL_BITS, _ID_BITS = 30, 24
 _WORD = np.uint64(32)
 _U = np.uint64
 
 
 class Model:
-    """Predictions that coder and decoder learn alike from the ids of earlier steps."""
+    """Mixed predictions that coder and decoder learn alike from the ids of earlier steps."""
 
     def __init__(self, n_ids: int, lanes: int) -> None:
         # Per context the id that followed it last, times 4, and how often in a row, up to 3.
@@ -34,29 +35,49 @@ class Model:
         self.step = 0
 
     def predict(self) -> None:
-        """Set both predictions, and the cumulated shares of the outcomes and of the ids."""
+        """Set what each context expects, the weights of the three orders, and the cumulated shares of order 0."""
         self.at2 = (self.last2 * 0x9E3779B1 + self.last1 * 0x85EBCA6B >> 7) & (_CONTEXTS - 1)
         after2, after1 = self.after2[self.at2], self.after1[self.last1]
         self.guess2, self.guess1 = after2 >> 2, after1 >> 2
         self.trust2, self.trust1 = after2 & 3, after1 & 3
         self.record = self.trust2 * 4 + self.trust1
-        shares = np.cumsum(self.outcomes, axis=1) / self.outcomes.sum(axis=1, keepdims=True)
-        self.mix = np.zeros((16, 4), np.uint64)
-        self.mix[:, 1:] = shares * ((1 << _MIX_BITS) - 3) + np.arange(1, 4)
+        # Order 0 keeps at least one part in 32, so that every id has a share of its own.
+        shares = self.outcomes[:, :2] / self.outcomes.sum(axis=1, keepdims=True) * (31 / 32)
+        weights = (shares * (1 << _TOTAL_BITS)).astype(np.uint64)
+        self.weight2, self.weight1 = weights[self.record].T
+        self.weight0 = _U(1 << _TOTAL_BITS) - self.weight2 - self.weight1
         if self.step < 8 or self.step % 8 == 0:
             spare = (1 << _ID_BITS) - len(self.counts)
             widths = 1 + self.counts * spare // max(int(self.counts.sum()), 1)
             self.ids = np.concatenate([[0], np.cumsum(widths)]).astype(np.uint64)
 
-    def outcome(self, ids: np.ndarray) -> np.ndarray:
-        missed2 = ids != self.guess2
-        return missed2.astype(np.int64) + (missed2 & (ids != self.guess1))
+    def below(self, ids: np.ndarray) -> np.ndarray:
+        """Probability of all smaller ids, in parts of the total."""
+        return ((self.ids[ids] * self.weight0 >> _U(_ID_BITS)) + self.weight2 * (self.guess2 < ids)
+                + self.weight1 * (self.guess1 < ids))
+
+    def find(self, value: np.ndarray) -> np.ndarray:
+        """The id of each lane whose share holds ``value``."""
+        found = np.full(len(value), -1)
+        # Take out the weights on single ids, the smaller id first; order 0 alone is left.
+        swapped = self.guess1 < self.guess2
+        for guess, weight in ((np.where(swapped, self.guess1, self.guess2), np.where(swapped, self.weight1, self.weight2)),
+                              (np.where(swapped, self.guess2, self.guess1), np.where(swapped, self.weight2, self.weight1))):
+            start, end = (self.ids[guess + i] * self.weight0 >> _U(_ID_BITS) for i in (0, 1))
+            found = np.where((found < 0) & (value >= start) & (value < end + weight), guess, found)
+            value = np.where((found < 0) & (value >= end + weight), value - weight, value)
+        rest = np.flatnonzero(found < 0)
+        place = ((value[rest] + _U(1) << _U(_ID_BITS)) - _U(1)) // self.weight0[rest]
+        found[rest] = np.searchsorted(self.ids, place, side="right") - 1
+        return found
 
-    def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
+    def learn(self, ids: np.ndarray) -> None:
+        missed2 = ids != self.guess2
+        outcome = missed2.astype(np.int64) + (missed2 & (ids != self.guess1))
         self.outcomes += np.bincount(self.record * 3 + outcome, minlength=48).reshape(16, 3)
-        self.after2[self.at2] = ids * 4 + np.minimum(self.trust2 + 1, 3) * (ids == self.guess2)
+        self.after2[self.at2] = ids * 4 + np.minimum(self.trust2 + 1, 3) * ~missed2
         self.after1[self.last1] = ids * 4 + np.minimum(self.trust1 + 1, 3) * (ids == self.guess1)
-        np.add.at(self.counts, ids, 1)
+        self.counts += np.bincount(ids, minlength=len(self.counts))
         self.last2, self.last1 = self.last1, ids
         self.step += 1
 
@@ -80,33 +101,25 @@ def encode(ids: np.ndarray) -> bytes:
     words = np.zeros((lanes, 2 * STEPS + 4), np.uint64)
     filled = np.ones(lanes, np.int64)  # the first word stays 0: nothing is carried beyond it
 
-    def narrow(at: np.ndarray, start: np.ndarray, size: np.ndarray, bits: int) -> None:
-        unit = width[at] >> _U(bits)
-        moved = low[at] + unit * start
-        carried = at[moved < low[at]]
-        words[carried, filled[carried] - 1] += _U(1)
-        left = unit * size
-        full = left < _U(1 << 32)
-        out = at[full]
-        words[out, filled[out]] = moved[full] >> _WORD
-        filled[out] += 1
-        low[at] = np.where(full, moved << _WORD, moved)
-        width[at] = np.where(full, left << _WORD, left)
-
     model = Model(n_ids, lanes)
     for step in range(int(lengths[0]) if lanes else 0):
         active = int(np.count_nonzero(lengths > step))
         model.keep(active)
         now = ids[begins[:active] + step].astype(np.int64)
         model.predict()
-        outcome = model.outcome(now)
-        mix, place = model.mix.ravel(), model.record * 4 + outcome
-        start = mix[place]
-        narrow(np.arange(active), start, mix[place + 1] - start, _MIX_BITS)
-        fresh = np.flatnonzero(outcome == 2)
-        start = model.ids[now[fresh]]
-        narrow(fresh, start, model.ids[now[fresh] + 1] - start, _ID_BITS)
-        model.learn(now, outcome)
+        start = model.below(now)
+        unit = width[:active] >> _U(_TOTAL_BITS)
+        moved = low[:active] + unit * start
+        carried = np.flatnonzero(moved < low[:active])
+        words[carried, filled[carried] - 1] += _U(1)
+        left = unit * (model.below(now + 1) - start)
+        out = np.flatnonzero(left < _U(1 << 32))
+        words[out, filled[out]] = moved[out] >> _WORD
+        filled[out] += 1
+        moved[out] <<= _WORD
+        left[out] <<= _WORD
+        low[:active], width[:active] = moved, left
+        model.learn(now)
     # One more word that lies in the last interval ends each lane; zeros follow it.
     each = np.arange(lanes)
     words[each, filled] = (low >> _WORD) + ((low & _U(0xFFFFFFFF)) > 0)
@@ -142,30 +155,20 @@ def decode(block: bytes) -> np.ndarray:
     code |= following(every)
     width = np.full(lanes, (1 << 64) - 1, np.uint64)
 
-    def narrow(at: np.ndarray, unit: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        rest, left = code[at] - unit * start, unit * size
-        full = left < _U(1 << 32)
-        rest[full] = rest[full] << _WORD | following(at[full])
-        code[at], width[at] = rest, np.where(full, left << _WORD, left)
-
     out = np.zeros(n, np.uint32)
     model = Model(n_ids, lanes)
     for step in range(int(lengths[0]) if lanes else 0):
         active = int(np.count_nonzero(lengths > step))
         model.keep(active)
         model.predict()
-        unit = width[:active] >> _U(_MIX_BITS)
-        value = code[:active] // unit
-        mix, row = model.mix.ravel(), model.record * 4
-        outcome = (value >= mix[row + 1]).astype(np.int64) + (value >= mix[row + 2])
-        start = mix[row + outcome]
-        narrow(every[:active], unit, start, mix[row + outcome + 1] - start)
-        now = np.where(outcome == 0, model.guess2, model.guess1)
-        fresh = np.flatnonzero(outcome == 2)
-        unit = width[fresh] >> _U(_ID_BITS)
-        now[fresh] = np.searchsorted(model.ids, code[fresh] // unit, side="right") - 1
-        start = model.ids[now[fresh]]
-        narrow(fresh, unit, start, model.ids[now[fresh] + 1] - start)
-        model.learn(now, outcome)
+        unit = width[:active] >> _U(_TOTAL_BITS)
+        now = model.find(code[:active] // unit)
+        start = model.below(now)
+        rest, left = code[:active] - unit * start, unit * (model.below(now + 1) - start)
+        full = np.flatnonzero(left < _U(1 << 32))
+        rest[full] = rest[full] << _WORD | following(full)
+        left[full] <<= _WORD
+        code[:active], width[:active] = rest, left
+        model.learn(now)
         out[begins[:active] + step] = now
     return out

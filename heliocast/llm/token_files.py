@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -97,8 +98,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None,
     source.mapInArrow(run, f"stretch int, start bigint, doc_ids array<{kind}>, counts array<bigint>, block binary").write.parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(doc_id, start, ids)`` of every document in the files; ``start`` counts the ids before it."""
+def _placed_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """Blocks of the files with ``start`` counted over all files."""
     blocks = spark.read.parquet(path)
     size = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, n: total + n)
     # One row per written file.
@@ -108,40 +109,49 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         places.append((stretch, before))
         before += n
     places = spark.createDataFrame(places, "stretch int, before bigint")
+    return (blocks.join(F.broadcast(places), "stretch")
+            .select("doc_ids", "counts", "block", (F.col("start") + F.col("before")).alias("start")))
+
 
+def _decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, int]]:
+    """Per block the document ids, where each document's ids begin and end, the ids, and how many come before the block."""
+    _library.cache_clear()  # a worker that wrote files needs its tables no more
+    for batch in batches:
+        for i in range(batch.num_rows):
+            cuts = np.concatenate([[0], np.cumsum(batch.column("counts")[i].values.to_numpy())])
+            yield batch.column("doc_ids")[i].values, cuts, range_coder.decode(batch.column("block")[i].as_py()), batch.column("start")[i].as_py()
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(doc_id, start, ids)`` of every document in the files; ``start`` counts the ids before it."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                doc_ids, counts = batch.column("doc_ids")[i].values, batch.column("counts")[i].values.to_numpy()
-                ids = range_coder.decode(batch.column("block")[i].as_py())
-                cuts = np.concatenate([[0], np.cumsum(counts)])
-                lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids.view(np.int32)))
-                yield pa.record_batch([doc_ids, pa.array(cuts[:-1] + batch.column("start")[i].as_py()), lists],
-                                      ["doc_id", "start", "ids"])
-
-    placed = (blocks.join(F.broadcast(places), "stretch")
-              .select("doc_ids", "counts", "block", (F.col("start") + F.col("before")).alias("start")))
-    kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
-    return placed.mapInArrow(run, f"doc_id {kind}, start bigint, ids array<int>")
-
-
-def id_digests(stored: DataFrame) -> DataFrame:
-    """Number of ids and their CRC-32 for each document read from token files."""
+        for doc_ids, cuts, ids, start in _decoded(batches):
+            lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids.view(np.int32)))
+            yield pa.record_batch([doc_ids, pa.array(cuts[:-1] + start), lists], ["doc_id", "start", "ids"])
+
+    blocks = _placed_blocks(spark, path)
+    return blocks.mapInArrow(run, f"doc_id {_id_type(blocks)}, start bigint, ids array<int>")
+
+
+def token_file_digests(spark: SparkSession, path: str) -> DataFrame:
+    """Place, number of ids and their CRC-32 for every document in the files, worked out where they are decoded."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("ids")
-            ids, cuts = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4"), lists.offsets.to_numpy()
-            cuts = (cuts - cuts[0]).tolist()
-            yield pa.record_batch([batch.column("doc_id"), batch.column("start"), pa.array(np.diff(cuts), pa.int64()),
-                                   pa.array([zlib.crc32(ids[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.int64())],
+        for doc_ids, cuts, ids, start in _decoded(batches):
+            ids = ids.astype("<u4", copy=False)
+            yield pa.record_batch([doc_ids, pa.array(cuts[:-1] + start), pa.array(np.diff(cuts)),
+                                   pa.array([zlib.crc32(ids[a:b]) for a, b in pairwise(cuts.tolist())], pa.int64())],
                                   ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    kind = stored.schema["doc_id"].dataType.simpleString()
-    return stored.mapInArrow(run, f"doc_id {kind}, start bigint, n_tokens bigint, ids_crc32 bigint")
+    blocks = _placed_blocks(spark, path)
+    return blocks.mapInArrow(run, f"doc_id {_id_type(blocks)}, start bigint, n_tokens bigint, ids_crc32 bigint")
+
+
+def _id_type(blocks: DataFrame) -> str:
+    return blocks.schema["doc_ids"].dataType.elementType.simpleString()
 
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the whole corpus as token-id files, and report each document as read back from them."""
     path = fresh_path(spark, "token-ids")
     write_token_files(tables.read(spark, tables_dir, "documents"), path)
-    return id_digests(read_token_files(spark, path))
+    return token_file_digests(spark, path)
