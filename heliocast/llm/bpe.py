@@ -29,7 +29,7 @@ from heliocast.llm.pieces import code_points, piece_starts
 
 VOCABULARY = "byte_bpe_50k.json"
 # Pieces and pairs of tokens that are remembered; beyond that a process starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 REMEMBERED_BYTES = 16 << 20
 STRETCH_BYTES = 4 << 20
 _UNMADE = -1

@@ -59,16 +59,15 @@ class Model:
     def find(self, value: np.ndarray) -> np.ndarray:
         """The id of each lane whose share holds ``value``."""
         found = np.full(len(value), -1)
-        # Take out the weights on single ids, the smaller id first; order 0 alone is left.
-        swapped = self.guess1 < self.guess2
-        for guess, weight in ((np.where(swapped, self.guess1, self.guess2), np.where(swapped, self.weight1, self.weight2)),
-                              (np.where(swapped, self.guess2, self.guess1), np.where(swapped, self.weight2, self.weight1))):
-            start, end = (self.ids[guess + i] * self.weight0 >> _U(_ID_BITS) for i in (0, 1))
-            found = np.where((found < 0) & (value >= start) & (value < end + weight), guess, found)
-            value = np.where((found < 0) & (value >= end + weight), value - weight, value)
-        rest = np.flatnonzero(found < 0)
-        place = ((value[rest] + _U(1) << _U(_ID_BITS)) - _U(1)) // self.weight0[rest]
-        found[rest] = np.searchsorted(self.ids, place, side="right") - 1
+        rest = value.copy()
+        for guess, weight in ((self.guess2, self.weight2), (self.guess1, self.weight1)):
+            start, end = self.below(guess), self.below(guess + 1)
+            found = np.where((value >= start) & (value < end), guess, found)
+            rest -= weight * (value >= end)
+        # Without the weights on single ids, order 0 alone is left.
+        unknown = np.flatnonzero(found < 0)
+        place = ((rest[unknown] + _U(1) << _U(_ID_BITS)) - _U(1)) // self.weight0[unknown]
+        found[unknown] = np.searchsorted(self.ids, place, side="right") - 1
         return found
 
     def learn(self, ids: np.ndarray) -> None:

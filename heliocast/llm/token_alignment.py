@@ -28,8 +28,7 @@ from heliocast.llm.arrow_text import text_blocks
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 # Text whose links share one table of id pairs.
-CHAPTER_BYTES = 4 << 20
-BLOCK_BYTES = 1 << 19
+CHAPTER_BYTES = 1 << 20
 _BLANK = "▁"
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -183,17 +182,14 @@ def _aligned(data: np.ndarray, bounds: np.ndarray, encoders: tuple[bpe.Bpe, Sent
     return found, ids_a[a] << 32 | ids_b[b]
 
 
-def _chapter(number: int, parts: list[tuple[pa.Array, dict, np.ndarray, np.ndarray]], names: list[str]) -> pa.RecordBatch:
+def _chapter(number: int, doc_ids: pa.Array, found: dict, linked: np.ndarray, names: list[str]) -> pa.RecordBatch:
     """One row for many texts: what is known of each, the distinct id pairs, and the pairs' places link by link."""
-    pairs = np.unique(np.concatenate([p[2] for p in parts]))
-    links = np.concatenate([np.searchsorted(pairs, p[2]).astype(np.uint32)[p[3]] for p in parts])
-    counts = np.bincount(links, minlength=len(pairs))
+    pairs, links, counts = np.unique(linked, return_inverse=True, return_counts=True)
     # The bytes of equal weight stand together, since most of the upper ones are 0.
-    planes = np.ascontiguousarray(links.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T)
-    columns = [pa.concat_arrays([p[0] for p in parts]), *(pa.array(np.concatenate([p[1][c] for p in parts])) for c in _COUNTS),
-               pa.array([x for p in parts for x in p[1]["groups_sha256"]]), pa.array(pairs), pa.array(counts)]
+    planes = np.ascontiguousarray(links.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    columns = [doc_ids, *(pa.array(x) for x in (*found.values(), pairs, counts))]
     return pa.record_batch([pa.array([number]), *(pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns),
-                            pa.array([planes.tobytes()], pa.large_binary())], names)
+                            pa.array([planes.tobytes()], pa.binary())], names)
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -211,17 +207,9 @@ def _chapters(docs: DataFrame, vocabulary: str | None, piece_model: str | None)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = _encoders(*files.value)
-        number, parts, held = TaskContext.get().partitionId() << 32, [], 0
-        for rows, data, bounds in text_blocks(batches, size=BLOCK_BYTES):
-            found, pairs = _aligned(data, bounds, encoders)
-            distinct, links = np.unique(pairs, return_inverse=True)
-            parts.append((rows.column("doc_id"), found, distinct, links.astype(np.uint32)))
-            held += len(data)
-            if held >= CHAPTER_BYTES:
-                yield _chapter(number, parts, names)
-                number, parts, held = number + 1, [], 0
-        if parts:
-            yield _chapter(number, parts, names)
+        first = TaskContext.get().partitionId() << 32
+        for number, (rows, data, bounds) in enumerate(text_blocks(batches, size=CHAPTER_BYTES), first):
+            yield _chapter(number, rows.column("doc_id"), *_aligned(data, bounds, encoders), names)
 
     return docs.mapInArrow(run, schema)
 

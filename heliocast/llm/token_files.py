@@ -36,17 +36,32 @@ class LibraryPieces(PieceEncoder):
     """Ids by the ``tokenizers`` library, which sees each distinct piece of text once."""
 
     def __init__(self, definition: str) -> None:
-        super().__init__(special_tokens(json.loads(definition)))
+        parts = json.loads(definition)
+        super().__init__(special_tokens(parts))
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
+        # Entries are written with one character for each byte.
+        vocab = parts["model"]["vocab"]
+        self.sizes = np.zeros(max(vocab.values()) + 1, np.int64)
+        self.sizes[list(vocab.values())] = list(map(len, vocab))
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of pieces that are a blank and letters: written one after another, each is still a piece."""
+        found = self.library.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids
+        ends = np.cumsum([len(word.encode()) for word in words])
+        cuts = np.searchsorted(np.cumsum(self.sizes[found]), ends) + 1
+        return [found[a:b] for a, b in pairwise([0, *cuts.tolist()])]
 
     def encode_pieces(self, pieces: list[bytes]) -> Iterable[list[int]]:
         for first in range(0, len(pieces), BATCH_PIECES):
             texts = [piece.decode() for piece in pieces[first:first + BATCH_PIECES]]
-            for found in self.library.encode_batch_fast(texts, add_special_tokens=False):
-                yield found.ids
+            is_word = [text[0] == " " and text[1:].isalpha() for text in texts]
+            words = iter(self._encode_words([text for text, word in zip(texts, is_word) if word]))
+            others = iter(self.library.encode_batch_fast([text for text, word in zip(texts, is_word) if not word], add_special_tokens=False))
+            for word in is_word:
+                yield next(words) if word else next(others).ids
 
 
 @lru_cache(maxsize=2)
