@@ -58,9 +58,10 @@ class PieceEncoder:
 
     def __init__(self, special: dict[bytes, int]) -> None:
         self.special = special
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Start afresh without remembered pieces."""
         self.known: dict[bytes, int] = {}
         self.held = 0
         self.ids = array("I")
@@ -129,7 +130,7 @@ class PieceEncoder:
     def _rows(self, pieces: list[bytes]) -> np.ndarray:
         """Numbers under which the ids of some distinct pieces are remembered."""
         if len(self.known) > REMEMBERED or self.held > REMEMBERED_BYTES:
-            self._forget()
+            self.forget()
         rows = [self.known.get(piece, -1) for piece in pieces]
         unknown = [i for i, row in enumerate(rows) if row < 0]
         if unknown:
@@ -177,7 +178,6 @@ class Bpe(PieceEncoder):
             self.shorter[i] = next((vocab[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in vocab), -1)
             self.longest.add_word(token.decode("latin-1"), i)
         self.longest.make_automaton()
-        self.pairs: dict[int, bool] = {}
 
     def compatible(self, a: int, b: int) -> bool:
         """Whether merging leaves the border between ``a`` and ``b`` alone."""
@@ -227,6 +227,10 @@ class Bpe(PieceEncoder):
                 at -= size[token]
         return out
 
+    def forget(self) -> None:
+        super().forget()
+        self.pairs: dict[int, bool] = {}
+
     def encode_pieces(self, pieces: list[bytes]) -> Iterable[list[int]]:
         """Ids of several pieces."""
         if len(self.pairs) > REMEMBERED:

@@ -80,25 +80,25 @@ def irregular_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
     Both lists must end at the same place.  All other tokens match one to one.
     """
     a, b = ends_a.tolist(), ends_b.tolist()
-    found: list[tuple[int, int, int, int]] = []
+    found: list[int] = []
     i = shift = 0
     n = len(a)
     while i < n:
-        if a[i] == b[i + shift]:
+        x, y = a[i], b[i + shift]
+        if x == y:
+            i += 1
             # Probe twice as far while all ends agree, then half as far down to the last that does.
-            step = 1
-            while a[i:i + step] == b[i + shift:i + shift + step] and i < n:
+            step = 2
+            while i < n and a[i] == b[i + shift] and a[i:i + step] == b[i + shift:i + shift + step]:
                 i += step
                 step *= 2
-            i = min(i, n)
-            while step > 1 and i < n:
+            while step > 2 and i < n:
                 step //= 2
                 if a[i:i + step] == b[i + shift:i + shift + step]:
                     i += step
             continue
-        j = i + shift
-        first, other = i, j
-        x, y = a[i], b[j]
+        first, j = i, i + shift
+        other = j
         while x != y:
             if x < y:
                 i += 1
@@ -107,8 +107,9 @@ def irregular_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
                 j += 1
                 y = b[j]
         i += 1
-        found.append((first, i, other, j + 1))
-        shift = j + 1 - i
+        j += 1
+        found += (first, i, other, j)
+        shift = j - i
     return np.array(found, np.int64).reshape(-1, 4)
 
 
@@ -210,6 +211,8 @@ def _chapters(docs: DataFrame, vocabulary: str | None, piece_model: str | None)
         first = TaskContext.get().partitionId() << 32
         for number, (rows, data, bounds) in enumerate(text_blocks(batches, size=CHAPTER_BYTES), first):
             yield _chapter(number, rows.column("doc_id"), *_aligned(data, bounds, encoders), names)
+        for encoder in encoders:  # the worker stays for other stages, which need the memory
+            encoder.forget()
 
     return docs.mapInArrow(run, schema)
 
