@@ -62,8 +62,7 @@ WEATHER_PARAMS: tuple[str, ...] = (
 # Downward solar radiation at the surface, J/m^2 per hour.
 SOLAR_RADIATION = "HRES_SSRD_FRCST_GEOOBJ"
 
-# Meter codes whose channels never give labels (decommissioned or
-# double-metered plants), matched anywhere in the point name.
+# Meter codes whose channels never give labels, matched anywhere in the point name.
 EXCLUDED_METER_CODES: tuple[str, ...] = (
     "GVIE0001",
     "GVIE0012",
@@ -104,6 +103,9 @@ SEASONAL_PEAK_FLOOR = 50.0
 TRAINING_LOOKBACK_DAYS = 80
 RECENT_PEAK_LOOKBACK_DAYS = 29
 
+# Readings stamped before this are clock faults.
+READINGS_START = _dt.datetime(2015, 4, 1)
+
 # Default run instant; jobs never read the clock.
 DEFAULT_RUN_TS = _dt.datetime(2024, 6, 15, 10, 0)
 
@@ -115,6 +117,11 @@ DEFAULT_MODEL_PARAMS = {
     "colsample_bytree": 0.4,
     "min_child_weight": 16,
     "random_state": 1500,
+    "lambda": 0.5036337875040199,
+    "alpha": 6.383617215973705,
 }
 # Rounds without a new best validation error before boosting stops.
 EARLY_STOPPING_PATIENCE = 200
+# Trees per model in routine runs.  At the production rate of 0.018 they take
+# in two thirds of what endless boosting would; each tree costs a chain of jobs.
+DEFAULT_TREES = 60

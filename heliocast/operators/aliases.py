@@ -1,93 +1,64 @@
 """Ordered copy rules between sites ("aliases").
 
 Rules apply in ascending ``rule_no``; the rows of one rule act together.  A
-rule gives each target the source's *current* origin, if the source has one
-at that point: its own data, or an origin an earlier rule gave it.  So
-A->B then B->C gives C origin A, B->C then A->B leaves C with B's own data,
-and later rules override earlier ones.
-
-Resolution is a fixpoint over DataFrames.  The state holds, per scope (for
-example an hour of weather) and site, the rule that gave it an origin
-(``-1`` for its own data).  Each round joins the rules to the sources that
-have any state, finds each rule's source origin just before the rule with an
-as-of lookup (a running window over the site's state and rule rows, ordered
-by rule number), and derives the targets' new state.  Because a rule only
-depends on strictly earlier rules the fixpoint is unique; the number of
-rounds is the depth of the longest chain.  Every round is checkpointed to
-keep lineage short.
+rule gives each target what its source carries at that point, if anything: its
+own data, or what an earlier rule gave it.  So A->B then B->C gives C the data
+of A, B->C then A->B leaves C with that of B, and later rules override earlier
+ones.
+
+Which data a target ends up with depends on who has any, but the order of
+preference does not: first whatever the source of its last rule would carry
+just before that rule, then that of the rule before, and at last its own.  The
+rule table alone therefore gives each target an ordered list of donors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliocast.operators.common import bounded_broadcast
-from heliocast.sources.sinks import materialize
+from heliocast.operators.common import bounded_broadcast, keep_latest
 
 OWN = -1
+# Each step goes from a site to the sources of its rules before the last one
+# taken.  The numbers of the rules taken, ended by -1 for own data, sort donors.
+_DONORS = """
+WITH RECURSIVE step(site, donor, before, taken) MAX RECURSION LEVEL {levels} AS (
+    SELECT DISTINCT target_gtp, target_gtp, CAST(NULL AS INT), CAST(array() AS ARRAY<INT>) FROM {rules}
+    UNION ALL
+    SELECT s.site, r.source_gtp, r.rule_no, concat(s.taken, array(r.rule_no))
+    FROM step s JOIN {rules} r ON r.target_gtp = s.donor AND (s.before IS NULL OR r.rule_no < s.before)
+)
+SELECT donor, site, max(concat(taken, array(-1))) AS preference FROM step GROUP BY donor, site
+"""
 
 
-def _asof_origin(state: DataFrame, rules: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Targets' origins from one application of every rule to ``state``."""
-    sources = state.select(*scope, F.col("site").alias("source_gtp")).distinct()
-    queries = (sources.join(rules, "source_gtp")
-                      .select(*scope, F.col("source_gtp").alias("site"),
-                              F.col("rule_no").alias("at"), "target_gtp",
-                              F.lit(None).cast("string").alias("origin"),
-                              F.lit(0).alias("kind")))
-    facts = state.select(*scope, "site", F.col("rule_no").alias("at"),
-                         F.lit(None).cast("string").alias("target_gtp"),
-                         "origin", F.lit(1).alias("kind"))
-    # Within one rule number the lookups sort before the state rows, so a
-    # rule sees only what strictly earlier rules produced.
-    w = (Window.partitionBy(*scope, "site").orderBy("at", "kind")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    looked = (queries.unionByName(facts)
-                     .withColumn("_origin", F.last("origin", ignorenulls=True).over(w))
-                     .where((F.col("kind") == 0) & F.col("_origin").isNotNull()))
-    return looked.select(*scope, F.col("target_gtp").alias("site"),
-                         F.col("at").alias("rule_no"), F.col("_origin").alias("origin"))
+def donor_lists(rules: DataFrame) -> DataFrame:
+    """``(donor, site, preference)``: whose data each rule target takes, the greatest preference first."""
+    rules = rules.select(F.col("rule_no").cast("int").alias("rule_no"), "source_gtp", "target_gtp").distinct()
+    levels = rules.select("rule_no").distinct().count() + 1
+    return rules.sparkSession.sql(_DONORS, rules=rules, levels=levels)
 
 
-def resolve_origins(holders: DataFrame, rules: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Final origin of every site per scope after all rules.
+def carried_rows(own: DataFrame, rules: DataFrame, keys: list[str]) -> DataFrame:
+    """The row that each site finally carries per ``keys``, from the sites' ``own`` rows.
 
-    ``holders`` has the scope columns and ``gtp``: the sites holding data of
-    their own.  Returns scope columns, ``site``, ``origin`` and ``rule_no``
-    (the last rule that set it, ``-1`` for own data).
+    Adds ``origin``, the site that the row comes from, and ``rule_no``, the rule
+    that set it (-1 for own data).  The list of donors is small, so this is one
+    join without a shuffle and one choice per site and key.
     """
-    scope = list(scope)
-    rules = bounded_broadcast(rules.select("rule_no", "source_gtp", "target_gtp").distinct())
-    own = (holders.select(*scope, F.col("gtp").alias("site")).distinct()
-                  .withColumn("rule_no", F.lit(OWN))
-                  .withColumn("origin", F.col("site")))
-    own = materialize(own)
-    # A chain passes through each rule once at most, so this many rounds always settle it.
-    rounds = rules.select("rule_no").distinct().count() + 1
-    derived = None
-    for _ in range(rounds):
-        state = own if derived is None else own.unionByName(derived)
-        nxt = materialize(_asof_origin(state, rules, scope))
-        if derived is not None and _same(nxt, derived):
-            break
-        derived = nxt
-    state = own if derived is None else own.unionByName(derived)
-    last = Window.partitionBy(*scope, "site").orderBy(F.col("rule_no").desc())
-    return (state.withColumn("_r", F.row_number().over(last))
-                 .where(F.col("_r") == 1).drop("_r"))
-
-
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    targets = donor_lists(rules).groupBy(F.col("donor").alias("gtp")).agg(
+        F.collect_list(F.struct("site", "preference")).alias("_targets"))
+    itself = F.array(F.struct(F.col("gtp").alias("site"), F.array(F.lit(OWN)).alias("preference")))
+    copies = (own.join(bounded_broadcast(targets), "gtp", "left")
+                 .withColumn("_to", F.explode(F.when(F.col("_targets").isNull(), itself).otherwise(F.concat("_targets", itself))))
+                 .withColumn("origin", F.col("gtp")).withColumn("gtp", F.col("_to.site")))
+    kept = keep_latest(copies, ["gtp", *keys], [F.col("_to.preference").desc()])
+    return kept.withColumn("rule_no", F.col("_to.preference")[0]).drop("_targets", "_to")
 
 
 def alias_resolution(stations: DataFrame, rules: DataFrame) -> DataFrame:
     """Which site's own weather each rule target finally carries."""
-    final = resolve_origins(stations.select("gtp"), rules)
+    final = carried_rows(stations.select("gtp").distinct(), rules, [])
     return (final.where(F.col("rule_no") != F.lit(OWN))
-                 .select(F.col("site").alias("target_gtp"),
-                         F.col("origin").alias("origin_gtp"),
-                         F.col("rule_no").cast("int").alias("rule_no")))
+                 .select(F.col("gtp").alias("target_gtp"), F.col("origin").alias("origin_gtp"), F.col("rule_no").cast("int").alias("rule_no")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from heliocast.constants import MW_TO_KW, SITE_FAMILY_DIGITS, WEATHER_PARAMS
 from heliocast.functions.columns import encode_site, midnight_offset, ts_lit
 from heliocast.operators.common import bounded_broadcast, keep_latest
-
+from heliocast.sources.tables import LOAD_DATE
 
 
 def latest_first() -> list:
@@ -37,15 +37,19 @@ def site_codes(capacity: DataFrame) -> DataFrame:
 
 def latest_weather(weather: DataFrame) -> DataFrame:
     """Current version of each site-hour: latest load, then latest batch."""
-    return keep_latest(weather, ["gtp", "datetime_msc"], latest_first())
+    return keep_latest(weather, ["gtp", "datetime_msc"], latest_first()).drop(LOAD_DATE)
 
 
 def weather_lookback(weather: DataFrame, run_ts: dt.datetime, days: int) -> DataFrame:
     """History rows loaded since midnight ``days`` before the run date.
 
-    The cut is on load time, as a filter the Parquet scan receives.
+    The cut is on load time, as a filter the Parquet scan receives.  A history
+    divided by load date is read from the folders of those days alone.
     """
-    return weather.where(F.col("loadtime") >= ts_lit(midnight_offset(run_ts, -days)))
+    since = midnight_offset(run_ts, -days)
+    if LOAD_DATE in weather.columns:
+        weather = weather.where(F.col(LOAD_DATE) >= F.lit(since.date())).drop(LOAD_DATE)
+    return weather.where(F.col("loadtime") >= ts_lit(since))
 
 
 def with_calendar(df: DataFrame, time_col: str = "datetime_msc") -> DataFrame:

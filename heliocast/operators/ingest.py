@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliocast.constants import WEATHER_PARAMS
-from heliocast.operators.aliases import resolve_origins
+from heliocast.operators.aliases import carried_rows
 from heliocast.operators.common import bounded_broadcast, keep_latest
 
 
@@ -43,8 +43,5 @@ def copy_to_aliases(own: DataFrame, rules: DataFrame,
     carries: a copy replaces a target's own row for the hours its source
     held at that point, and keeps the source's load time.
     """
-    holders = own.select("gtp", "datetime_msc")
-    origins = resolve_origins(holders, rules, scope=["datetime_msc"])
-    donors = own.select(F.col("gtp").alias("origin"), "datetime_msc", "loadtime", *params)
-    return (origins.join(donors, ["origin", "datetime_msc"])
-                   .select(F.col("site").alias("gtp"), "datetime_msc", "loadtime", *params))
+    carried = carried_rows(own.select("gtp", "datetime_msc", "loadtime", *params), rules, ["datetime_msc"])
+    return carried.select("gtp", "datetime_msc", "loadtime", *params)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliocast.constants import (
@@ -91,3 +91,26 @@ def seasonal_peak(actuals: DataFrame, floor: float = SEASONAL_PEAK_FLOOR) -> Dat
                             F.hour("dt").alias("hour"))
                    .agg(F.max("fact").alias("fact"))
                    .select("gtp", "month", "hour", zero_below("fact", floor).alias("fact")))
+
+
+def outages(channels: DataFrame, point_mains: DataFrame, run_ts: dt.datetime, since: dt.datetime) -> DataFrame:
+    """Runs of hours in which a channel delivered nothing, from its first reading on.
+
+    Runs lie between an hour with readings and the next one, so empty hours are
+    never listed.  Hours are numbered per site over all its channels; the
+    numbers skipped between two readings of one channel are the hours in which
+    only others delivered.  A run that reaches the last full hour is ongoing.
+    """
+    end = run_ts.replace(minute=0, second=0, microsecond=0)
+    counted = meter_readings(channels, point_mains.where((F.col("DT") < ts_lit(end)) & F.col("Val").isNotNull()), since)
+    hours = counted.select("ID_PP", "gtp", hour_floor("DT").alias("hour")).distinct()
+    site, channel = Window.partitionBy("gtp"), Window.partitionBy("gtp", "ID_PP").orderBy("hour")
+    hour = F.expr("INTERVAL '1' HOUR")
+    runs = (hours.withColumn("number", F.dense_rank().over(site.orderBy("hour")))
+                 .withColumn("next", F.coalesce(F.lead("hour").over(channel), ts_lit(end)))
+                 .withColumn("next_number", F.coalesce(F.lead("number").over(channel), F.max("number").over(site) + 1))
+                 .where(F.col("next") > F.col("hour") + hour))
+    apart = F.datediff("next", "hour") * 24 + F.hour("next") - F.hour("hour")
+    return runs.select("ID_PP", "gtp", (F.col("hour") + hour).alias("first_hour"), (F.col("next") - hour).alias("last_hour"),
+                       (apart - 1).cast("long").alias("hours"), (F.col("next") == ts_lit(end)).alias("ongoing"),
+                       (F.col("next_number") - F.col("number") - 1).cast("long").alias("partial_hours"))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliocast.constants import DEFAULT_MODEL_PARAMS, WEATHER_PARAMS
+from heliocast.sources.sinks import table_exists
 
 FEATURES: tuple[str, ...] = ("site_code", *WEATHER_PARAMS, "month", "hour", "def_power")
 # Stand-in for a missing feature inside the vector only; trees isolate it.
@@ -160,6 +161,22 @@ def fit_bagged(rows: DataFrame, config: BoostConfig, seed: int, bags: int = 3,
         return list(pool.map(fit, range(1, bags + 1)))
 
 
+def save_models(models: Sequence[GBTRegressionModel], path: str) -> list[str]:
+    """Save each bag's model in a folder of its own under ``path``."""
+    paths = [f"{path}/bag-{i}" for i in range(1, len(models) + 1)]
+    for model, place in zip(models, paths):
+        model.save(place)
+    return paths
+
+
+def load_models(spark: SparkSession, path: str) -> list[GBTRegressionModel]:
+    """The models saved under ``path``, in the order of their bags."""
+    models: list[GBTRegressionModel] = []
+    while table_exists(spark, f"{path}/bag-{len(models) + 1}"):
+        models.append(GBTRegressionModel.load(f"{path}/bag-{len(models) + 1}"))
+    return models
+
+
 def validation_curve(model: GBTRegressionModel, valid: DataFrame) -> list[float]:
     """Validation RMSE after each round (distributed evaluation per round)."""
     return [math.sqrt(max(v, 0.0)) for v in model.evaluateEachIteration(valid, "squared")]

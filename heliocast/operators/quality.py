@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliocast.constants import SOLAR_RADIATION
-from heliocast.functions.columns import ts_lit
+from heliocast.constants import SOLAR_RADIATION, WEATHER_PARAMS
+from heliocast.functions.columns import midnight_offset, ts_lit
 
 # Readings stamped before this instant carry a placeholder date, not a time.
 PLACEHOLDER_BEFORE = dt.datetime(1901, 1, 1)
@@ -71,3 +72,50 @@ def weather_versions(weather: DataFrame, param: str = SOLAR_RADIATION) -> DataFr
         F.sum("_versions").cast("long").alias("versions"),
         F.max("_versions").cast("long").alias("max_versions"),
         F.count(F.when(changed, F.lit(1))).alias("revised_hours"))
+
+
+def input_drift(train: DataFrame, score: DataFrame, params: tuple[str, ...] = WEATHER_PARAMS) -> DataFrame:
+    """Per weather parameter the range the model learned from, and how many scoring values leave it.
+
+    Each set is read once for all parameters.  Null and NaN are not values.
+    """
+    def values(name: str) -> Column:
+        return F.when(~F.isnan(name), F.col(name))
+
+    def per_param(rows: DataFrame, stats: Callable[[str], dict[str, Column]]) -> DataFrame:
+        structs = [F.struct(F.lit(p).alias("feature"), *(c.alias(name) for name, c in stats(p).items())) for p in params]
+        return rows.agg(F.array(*structs).alias("stats")).select(F.inline("stats"))
+
+    def zero_share(name: str) -> Column:
+        return F.avg((values(name) == 0).cast("double"))
+
+    learned = per_param(train, lambda p: {
+        "train_values": F.count(values(p)), "train_min": F.min(values(p)), "train_max": F.max(values(p)), "train_zero_share": zero_share(p)})
+    # One row per parameter.
+    known = {r.feature: r for r in learned.collect()}
+
+    def beyond(name: str) -> Column:
+        if not known[name].train_values:
+            return F.lit(None).cast("long")
+        return F.count_if((values(name) < known[name].train_min) | (values(name) > known[name].train_max))
+
+    scored = per_param(score, lambda p: {
+        "score_values": F.count(values(p)), "score_zero_share": zero_share(p), "outside": beyond(p)})
+    return train.sparkSession.createDataFrame(list(known.values()), learned.schema).join(scored, "feature").select(
+        "feature", "train_values", "score_values", "train_min", "train_max", "train_zero_share", "score_zero_share", "outside")
+
+
+def forecast_readiness(capacity: DataFrame, channels: DataFrame, scoring: DataFrame, labelled: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Per site, what tomorrow's forecast has to go by.
+
+    ``scoring`` are the scoring rows with their ceiling, ``labelled`` the training rows.
+    """
+    fresh = F.col("loadtime") >= ts_lit(midnight_offset(run_ts, 0))
+    hours = scoring.groupBy("gtp").agg(
+        F.count(F.lit(1)).alias("scoring_hours"), F.count_if(fresh).alias("fresh_hours"),
+        F.min("loadtime").alias("oldest_load"), F.count("ceiling").alias("ceiling_hours"))
+    labels = labelled.groupBy("gtp").agg(F.count(F.lit(1)).alias("labelled_hours"))
+    sites = capacity.select("gtp").union(channels.select("gtp")).union(hours.select("gtp")).distinct()
+    found = sites.join(capacity, "gtp", "left").join(hours, "gtp", "left").join(labels, "gtp", "left")
+    return found.na.fill(0, ["scoring_hours", "fresh_hours", "labelled_hours", "ceiling_hours"]).select(
+        "gtp", "def_power", "scoring_hours", "fresh_hours", "oldest_load", "labelled_hours", "ceiling_hours")

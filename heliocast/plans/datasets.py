@@ -75,7 +75,11 @@ def model_inputs(spark: SparkSession, tables_dir: str | Tables,
                  run_ts: dt.datetime = DEFAULT_RUN_TS,
                  days: int = TRAINING_LOOKBACK_DAYS) -> DataFrame:
     """Rows the model learns from: non-zero labels, site as a number."""
-    train = prepare_training_set(spark, tables_dir, run_ts, days)
+    return model_rows(prepare_training_set(spark, tables_dir, run_ts, days))
+
+
+def model_rows(train: DataFrame) -> DataFrame:
+    """The rows of a training set that a model is fitted on, with its features."""
     return train.where(F.col("fact") != F.lit(0.0)).select(
         "gtp", "datetime_msc", site_code_of("gtp").alias("site_code"), *WEATHER_PARAMS,
         "month", "hour", "def_power", F.col("fact").alias("label"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliocast.constants import DEFAULT_RUN_TS, WEATHER_PARAMS
-from heliocast.functions.columns import midnight_offset
+from heliocast.functions.columns import midnight_offset, ts_lit
 from heliocast.operators import aliases as A
 from heliocast.operators import ingest as I
 from heliocast.operators.common import keep_latest, row_and_site_counts
@@ -91,8 +91,7 @@ def build_ingest(spark: SparkSession, payloads: DataFrame, stations: DataFrame,
     validated = materialize(P.validate_payloads(payloads))
     rejects = P.weather_rejects(validated, stations)
     rows = P.explode_rows(validated.where(F.col("reason").isNull()))
-    own = materialize(I.latest_own_rows(I.stamp_rows(rows, stations)))
-    batch = I.copy_to_aliases(own, rules)
+    batch = I.copy_to_aliases(I.latest_own_rows(I.stamp_rows(rows, stations)), rules)
     return IngestRun(batch=batch, rejects=rejects, payload_count=validated.count())
 
 
@@ -117,18 +116,32 @@ def next_ingest_seq(t: Tables) -> int:
     return 1 if top is None else int(top) + 1
 
 
+def _responses(t: Tables, fetched_before: dt.datetime | None) -> DataFrame:
+    responses = t.read("weather_payloads")
+    return responses if fetched_before is None else responses.where(F.col("fetched_at") < ts_lit(fetched_before))
+
+
+def with_todays_weather(spark: SparkSession, tables_dir: str) -> Tables:
+    """The tables as an ingest of today's responses would leave them, without storing its batch."""
+    t = Tables(spark, tables_dir)
+    run = build_ingest(spark, t.read("weather_payloads"), t.read("stations"), t.read("site_aliases"))
+    batch = run.batch.withColumn("ingest_seq", F.lit(next_ingest_seq(t)).cast("long")).select(*SCHEMAS["weather"].fieldNames())
+    return Tables(spark, tables_dir, new_weather=materialize(batch))
+
+
 def ingest_weather(spark: SparkSession, tables_dir: str, batches_path: str | None = None,
-                   rejects_path: str | None = None) -> DataFrame:
+                   rejects_path: str | None = None, fetched_before: dt.datetime | None = None) -> DataFrame:
     """The ingest job: decode today's responses and append them to history.
 
     Undecodable responses and unknown stations are written to the rejects
     folder with their reason.  The batch gets one new ``ingest_seq`` above
     all stored ones; a rerun appends again, and readers keep the latest row
-    per site-hour.  Returns the rows appended (without ``ingest_seq``).
+    per site-hour.  ``fetched_before`` leaves later responses to a later run.
+    Returns the rows appended (without ``ingest_seq``).
     """
     t = history_tables(spark, tables_dir, batches_path)
     target = batches_path or weather_batches_path(spark, tables_dir)
-    run = build_ingest(spark, t.read("weather_payloads"), t.read("stations"), t.read("site_aliases"))
+    run = build_ingest(spark, _responses(t, fetched_before), t.read("stations"), t.read("site_aliases"))
     seq = next_ingest_seq(t)
     batch = materialize(run.batch.withColumn("ingest_seq", F.lit(seq).cast("long"))
                            .select(*SCHEMAS["weather"].fieldNames()))

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliocast.constants import DEFAULT_RUN_TS, TRAINING_LOOKBACK_DAYS
+from heliocast.constants import DEFAULT_RUN_TS, READINGS_START, TRAINING_LOOKBACK_DAYS
 from heliocast.functions.columns import midnight_offset
 from heliocast.operators import meters as M
 from heliocast.sources.tables import Tables
@@ -56,3 +56,10 @@ def hourly_actuals_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seasonal_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long-term ceiling: most ever generated per site, month and hour."""
     return M.seasonal_peak(actuals_since(Tables(spark, tables_dir), None))
+
+
+def meter_outages(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                  since: dt.datetime = READINGS_START) -> DataFrame:
+    """Periods in which a generation meter delivered nothing, and how many site labels they lower."""
+    t = Tables(spark, tables_dir)
+    return M.outages(_channels(t), t.read("point_mains"), run_ts, since)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from pyspark.sql import types as T
 from heliocast.constants import (
     BIAS_COEFFICIENT,
     DEFAULT_RUN_TS,
+    DEFAULT_TREES,
     EARLY_STOPPING_PATIENCE,
     FORECAST_ID,
     RECENT_PEAK_LOOKBACK_DAYS,
@@ -19,6 +23,8 @@ from heliocast.constants import (
 )
 from heliocast.functions.columns import encode_site as site_code_of
 from heliocast.functions.columns import midnight_offset
+from heliocast.operators import bounds as B
+from heliocast.operators import meters as M
 from heliocast.operators import model as ML
 from heliocast.operators.common import row_and_site_counts
 from heliocast.plans import datasets as PD
@@ -26,14 +32,12 @@ from heliocast.plans import forecast as PF
 from heliocast.plans import ingest as PI
 from heliocast.plans.meters import actuals_since
 from heliocast.session import fresh_path, work_root
+from heliocast.sources.sinks import materialize
 from heliocast.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 DEFAULT_SEED = 1500
-# Trees per model in routine runs; the production setting of 10,000 rounds
-# at a 0.018 rate is far beyond what MLlib fits in a daily window.
-DEFAULT_TREES = 10
 # Round limit of an early-stopped fit; patience usually ends it long before.
 DEFAULT_ROUNDS = 10_000
 
@@ -112,17 +116,60 @@ def feature_importance(spark: SparkSession, tables_dir: str | Tables, n_trees: i
                        run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Splits per feature over every tree of every bag.
 
-    The ensembles are saved to the work folder and their node tables are
+    The models are saved to the work folder and their node tables are
     counted with a Spark aggregation.
     """
     models = _bagged_models(spark, tables_dir, run_ts, n_trees, seed, bags)
-    base = fresh_path(spark, "models")
-    paths = []
-    for i, m in enumerate(models):
-        path = f"{base}/bag{i + 1}"
-        m.write().overwrite().save(path)
-        paths.append(path)
-    return ML.split_counts(spark, paths)
+    return ML.split_counts(spark, ML.save_models(models, fresh_path(spark, "models")))
+
+
+@dataclass
+class FittedRun:
+    """What a forecast run learns from its past: the bagged models and both peaks per site."""
+
+    models: list
+    recent: DataFrame
+    seasonal: DataFrame
+
+    def save(self, path: str) -> None:
+        ML.save_models(self.models, f"{path}/models")
+        self.recent.write.parquet(f"{path}/recent-peak")
+        self.seasonal.write.parquet(f"{path}/seasonal-peak")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FittedRun:
+        return cls(ML.load_models(spark, f"{path}/models"), spark.read.parquet(f"{path}/recent-peak"),
+                   spark.read.parquet(f"{path}/seasonal-peak"))
+
+
+def fit_run(spark: SparkSession, tables_dir: str | Tables, run_ts: dt.datetime = DEFAULT_RUN_TS,
+            config: ML.BoostConfig | None = None, seed: int = DEFAULT_SEED, days: int = TRAINING_LOOKBACK_DAYS,
+            recent_days: int = RECENT_PEAK_LOOKBACK_DAYS, history_actuals: DataFrame | None = None, bags: int = 3) -> FittedRun:
+    """Fit the bags and take both peaks; the training set is built once for all of them."""
+    t = PD._tables(spark, tables_dir)
+    train = PD.prepare_training_set(spark, t, run_ts, days).persist()
+    rows = ML.feature_frame(PD.model_rows(train))
+    recent = materialize(B.recent_peak(train, run_ts, recent_days))
+    models = ML.fit_bagged(rows, config or ML.BoostConfig(n_trees=DEFAULT_TREES), seed, bags)
+    rows.unpersist()
+    train.unpersist()
+    history = history_actuals if history_actuals is not None else actuals_since(t, None)
+    return FittedRun(models, recent, materialize(M.seasonal_peak(history)))
+
+
+def forecast_with(spark: SparkSession, tables_dir: str | Tables, fitted: FittedRun, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                  days: int = TRAINING_LOOKBACK_DAYS, forecast_id: str = FORECAST_ID,
+                  load_time: dt.datetime | None = None) -> DataFrame:
+    """Tomorrow's bounded forecast from what a run has fitted, computed once and not appended."""
+    scored = bagged_predictions(spark, tables_dir, run_ts, models=fitted.models, days=days)
+    ceilinged = B.forecast_ceiling(scored, fitted.recent, fitted.seasonal)
+    return materialize(B.bound_forecast(ceilinged, F.col("prediction"), load_time or run_ts, forecast_id))
+
+
+def _append(spark: SparkSession, rows: DataFrame, forecast_table: str | None) -> None:
+    PF.append_forecast(spark, rows, forecast_table or PF.forecast_table_path(spark))
+    counts = row_and_site_counts(rows).first()
+    log.info("forecast: %s rows for %s sites", counts["row_count"], counts["site_count"])
 
 
 def day_ahead_forecast(spark: SparkSession, tables_dir: str | Tables,
@@ -131,18 +178,21 @@ def day_ahead_forecast(spark: SparkSession, tables_dir: str | Tables,
                        days: int = TRAINING_LOOKBACK_DAYS,
                        recent_days: int = RECENT_PEAK_LOOKBACK_DAYS,
                        forecast_id: str = FORECAST_ID,
-                       history_actuals: DataFrame | None = None) -> DataFrame:
+                       history_actuals: DataFrame | None = None,
+                       fitted_path: str | None = None, config: ML.BoostConfig | None = None) -> DataFrame:
     """The forecast job: fit bags, predict tomorrow, bound and append.
 
     ``history_actuals`` may supply maintained hourly actuals (see
-    ``streaming.actuals``) for the seasonal ceiling.  Returns the rows
-    appended to the forecast table.
+    ``streaming.actuals``) for the seasonal ceiling.  With ``fitted_path`` the
+    models and peaks are saved there, so the day can be forecast again without
+    a fit.  ``config`` replaces the production settings, for example by
+    ``tuning.stored_config``.  Returns the rows appended to the forecast table.
     """
-    scored = bagged_predictions(spark, tables_dir, run_ts, n_trees, seed, days=days)
-    rows = PF.bound_predictions(spark, tables_dir, scored, run_ts, days, recent_days,
-                                forecast_table, forecast_id, history_actuals)
-    counts = row_and_site_counts(rows).first()
-    log.info("forecast %s: %s rows for %s sites", run_ts, counts["row_count"], counts["site_count"])
+    fitted = fit_run(spark, tables_dir, run_ts, config or ML.BoostConfig(n_trees=n_trees), seed, days, recent_days, history_actuals)
+    if fitted_path:
+        fitted.save(fitted_path)
+    rows = forecast_with(spark, tables_dir, fitted, run_ts, days, forecast_id)
+    _append(spark, rows, forecast_table)
     return rows
 
 
@@ -150,17 +200,71 @@ def daily_forecast_run(spark: SparkSession, tables_dir: str, run_ts: dt.datetime
                        n_trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED,
                        batches_path: str | None = None, forecast_table: str | None = None,
                        days: int = TRAINING_LOOKBACK_DAYS,
-                       history_actuals: DataFrame | None = None) -> DataFrame:
+                       history_actuals: DataFrame | None = None, fitted_path: str | None = None,
+                       fetched_before: dt.datetime | None = None) -> DataFrame:
     """The whole daily job: ingest today's responses, then forecast.
 
     The forecast stage reads the stored history (with the batch just
     appended), so it can be rerun alone with ``day_ahead_forecast`` on
     ``history_tables`` without fetching again.
     """
-    PI.ingest_weather(spark, tables_dir, batches_path)
+    PI.ingest_weather(spark, tables_dir, batches_path, fetched_before=fetched_before)
     history = PI.history_tables(spark, tables_dir, batches_path)
     return day_ahead_forecast(spark, history, run_ts, n_trees, seed, forecast_table, days,
-                              history_actuals=history_actuals)
+                              history_actuals=history_actuals, fitted_path=fitted_path)
+
+
+def reissue_forecast(spark: SparkSession, tables_dir: str, morning: DataFrame, fitted_path: str, batches_path: str,
+                     run_ts: dt.datetime, update_ts: dt.datetime, forecast_table: str | None = None,
+                     days: int = TRAINING_LOOKBACK_DAYS) -> DataFrame:
+    """Ingest what was fetched before ``update_ts`` and forecast again with the saved run of ``run_ts``.
+
+    Each row comes with the load time of its weather and the value of
+    ``morning``, the rows of the earlier run.
+    """
+    PI.ingest_weather(spark, tables_dir, batches_path, fetched_before=update_ts)
+    history = PI.history_tables(spark, tables_dir, batches_path)
+    rows = forecast_with(spark, history, FittedRun.load(spark, fitted_path), run_ts, days, load_time=update_ts)
+    _append(spark, rows, forecast_table)
+    used = PD.prepare_scoring_set(spark, history, run_ts, days).select(
+        "gtp", F.col("datetime_msc").alias("dt"), F.col("loadtime").alias("weather_time"))
+    return (rows.join(used, ["gtp", "dt"]).join(morning.select("gtp", "dt", F.col("value").alias("morning_value")), ["gtp", "dt"], "left")
+                .select(*rows.columns, "weather_time", "morning_value"))
+
+
+def intraday_forecast(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                      update_ts: dt.datetime = DEFAULT_RUN_TS + dt.timedelta(hours=2), n_trees: int = DEFAULT_TREES,
+                      seed: int = DEFAULT_SEED, work_path: str | None = None) -> DataFrame:
+    """The morning run, and tomorrow's forecast reissued from the weather that came in since.
+
+    Batches, the fitted run and the forecast table are kept under ``work_path``.
+    """
+    work = work_path or fresh_path(spark, "intraday")
+    morning = daily_forecast_run(spark, tables_dir, run_ts, n_trees, seed, f"{work}/weather", f"{work}/forecast",
+                                 fitted_path=f"{work}/fitted", fetched_before=run_ts)
+    return reissue_forecast(spark, tables_dir, morning, f"{work}/fitted", f"{work}/weather", run_ts, update_ts, f"{work}/forecast")
+
+
+def backfill_forecasts(spark: SparkSession, tables_dir: str | Tables, first_date: dt.date = dt.date(2024, 6, 12),
+                       last_date: dt.date = dt.date(2024, 6, 14), n_trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED,
+                       run_time: dt.time = dt.time(10), forecast_table: str | None = None, parallelism: int = 3) -> DataFrame:
+    """The forecasts that the runs of missed days would have made, appended to the forecast table together.
+
+    Each run sees the weather loaded and the readings taken before its own
+    instant.  Some runs share the cluster at a time.
+    """
+    t = PD._tables(spark, tables_dir)
+    days = [first_date + dt.timedelta(days=i) for i in range((last_date - first_date).days + 1)]
+
+    def run(day: dt.date) -> DataFrame:
+        then = dt.datetime.combine(day, run_time)
+        past = t.at(then)
+        return forecast_with(spark, past, fit_run(spark, past, then, ML.BoostConfig(n_trees=n_trees), seed), then)
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        rows = reduce(DataFrame.unionByName, pool.map(run, days))
+    _append(spark, rows, forecast_table)
+    return rows
 
 
 def latest_forecast(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
@@ -175,8 +279,7 @@ def latest_forecast(spark: SparkSession, tables_dir: str, run_ts: dt.datetime =
     table = forecast_table or fresh_path(spark, "forecast")
     for back in (1, 0):
         then = run_ts - dt.timedelta(days=back)
-        known = tables_dir if isinstance(tables_dir, Tables) else Tables(spark, tables_dir, as_of=then)
-        day_ahead_forecast(spark, known, then, n_trees, seed, table)
+        day_ahead_forecast(spark, PD._tables(spark, tables_dir).at(then), then, n_trees, seed, table)
     return PF.latest_forecast(spark, table)
 
 

@@ -1,11 +1,19 @@
-"""Data-quality reports: meter channel defects and weather version churn."""
+"""Reports on data quality: meter channels, weather versions, and what tomorrow's forecast has to go by."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from heliocast.constants import DEFAULT_RUN_TS, RECENT_PEAK_LOOKBACK_DAYS
+from heliocast.operators import bounds as B
 from heliocast.operators import meters as M
 from heliocast.operators import quality as Q
+from heliocast.plans import datasets as PD
+from heliocast.plans.ingest import with_todays_weather
+from heliocast.plans.meters import actuals_since
+from heliocast.sources.sinks import materialize
 from heliocast.sources.tables import Tables
 
 
@@ -19,3 +27,19 @@ def meter_data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site: forecast hours, versions and radiation revisions in history."""
     return Q.weather_versions(Tables(spark, tables_dir).weather())
+
+
+def weather_input_drift(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """How tomorrow's weather inputs compare with those the model learns from, parameter by parameter."""
+    t = with_todays_weather(spark, tables_dir)
+    return Q.input_drift(PD.prepare_training_set(spark, t, run_ts), PD.prepare_scoring_set(spark, t, run_ts))
+
+
+def forecast_readiness(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Per site: weather for tomorrow and its age, capacity, labels and ceilings."""
+    t = with_todays_weather(spark, tables_dir)
+    labelled = materialize(PD.prepare_training_set(spark, t, run_ts).select("gtp", "datetime_msc", "hour", "fact"))
+    recent = B.recent_peak(labelled, run_ts, RECENT_PEAK_LOOKBACK_DAYS)
+    scoring = B.forecast_ceiling(PD.prepare_scoring_set(spark, t, run_ts), recent, M.seasonal_peak(actuals_since(t, None)))
+    channels = M.generation_points(t.read("points"), t.read("point_params"))
+    return Q.forecast_readiness(PD.site_capacity(spark, t), channels, scoring, labelled, run_ts)

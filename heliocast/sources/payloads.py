@@ -44,8 +44,10 @@ def validate_payloads(payloads: DataFrame, params: tuple[str, ...] = WEATHER_PAR
     Bodies are parsed to VARIANT, which keeps each JSON value's type, so a
     quoted number or a boolean is told apart from a number.  Each check is a
     higher-order array function evaluated in the JVM; the first failing
-    check names the reason.
+    check names the reason.  Members of equal name are allowed, since only
+    ``data`` counts; the session's setting for that stays switched on.
     """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     width = len(params) + 1
     # The parser ignores text after a value.  Inside an array that ends with a digest of the
     # body, anything besides one value moves or removes that last element.

@@ -82,6 +82,8 @@ def read_table(spark: SparkSession, tables_dir: str | list[str], name: str,
     return spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
 
+# Column by which a compacted weather history is divided into folders.
+LOAD_DATE = "load_date"
 # Time column that says when a row became known, per append-only table.
 KNOWN_AT = {"weather": "loadtime", "point_mains": "DT", "weather_payloads": "fetched_at"}
 
@@ -90,31 +92,47 @@ class Tables:
     """The job's tables under one folder, with optional extra history paths.
 
     ``weather_extra`` lists folders of weather batches appended by earlier
-    ingests; they are read together with the stored history.  ``as_of``
-    shows the append-only tables as they stood at that instant (forecasts
-    loaded, readings taken, responses fetched by then), for backtests.
+    ingests; they are read together with the stored history, and so are
+    ``new_weather``, rows that are not stored yet.  ``weather_path`` names a
+    history divided by load date (see ``plans.history``) that replaces the
+    stored one.  ``as_of`` shows the append-only tables as they stood just
+    before that instant (forecasts loaded, readings taken, responses fetched
+    until then), for runs of past days.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str,
                  weather_extra: list[str] | None = None, as_of=None,
-                 layout: str = DEFAULT_LAYOUT):
+                 layout: str = DEFAULT_LAYOUT, weather_path: str | None = None,
+                 new_weather: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.weather_extra = list(weather_extra or [])
         self.as_of = as_of
         self.layout = layout
+        self.weather_path = weather_path
+        self.new_weather = new_weather
+
+    def at(self, as_of) -> Tables:
+        """The same tables as they stood just before ``as_of``."""
+        return Tables(self.spark, self.tables_dir, self.weather_extra, as_of, self.layout, self.weather_path, self.new_weather)
 
     def _known(self, name: str, df: DataFrame) -> DataFrame:
         if self.as_of is None or name not in KNOWN_AT:
             return df
-        return df.where(F.col(KNOWN_AT[name]) <= F.lit(self.as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
+        return df.where(F.col(KNOWN_AT[name]) < F.lit(self.as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
 
     def read(self, name: str) -> DataFrame:
         return self._known(name, read_table(self.spark, self.tables_dir, name, self.layout))
 
     def weather(self) -> DataFrame:
-        base = self.read("weather")
-        if not self.weather_extra:
-            return base
-        extra = self.spark.read.schema(SCHEMAS["weather"]).parquet(*self.weather_extra)
-        return base.unionByName(self._known("weather", extra))
+        """Stored, appended and new weather; with ``load_date`` if the history is divided by it."""
+        schema = SCHEMAS["weather"]
+        if self.weather_path:
+            rows = self.spark.read.schema(T.StructType([*schema, T.StructField(LOAD_DATE, T.DateType())])).parquet(self.weather_path)
+        else:
+            rows = read_table(self.spark, self.tables_dir, "weather", self.layout)
+        more = [self.spark.read.schema(schema).parquet(*self.weather_extra)] if self.weather_extra else []
+        more += [self.new_weather] if self.new_weather is not None else []
+        for extra in more:
+            rows = rows.unionByName(extra.withColumn(LOAD_DATE, F.to_date("loadtime")) if self.weather_path else extra)
+        return self._known("weather", rows)

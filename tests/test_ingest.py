@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 import re
 
 import pandas as pd
@@ -96,6 +97,25 @@ def test_alias_rules_of_one_number_act_together(spark):
     assert got == brute_aliases(["A", "B", "X"], rules)
 
 
+def test_alias_rules_in_any_order_match_one_by_one(spark):
+    rnd = random.Random(6)
+    for _ in range(12):
+        targets = {(rnd.randint(1, 9), t): rnd.choice("ABCDEFG") for t in rnd.choices("ABCDEFG", k=9)}
+        rules = [(no, source, target) for (no, target), source in targets.items()]
+        holders = rnd.sample("ABCDEFG", 3)
+        rl = spark.createDataFrame(rules, "rule_no int, source_gtp string, target_gtp string")
+        st = spark.createDataFrame([(h,) for h in holders], "gtp string")
+        got = {r.target_gtp: (r.origin_gtp, r.rule_no) for r in alias_resolution(st, rl).collect()}
+        assert got == brute_aliases(holders, rules), (holders, rules)
+
+
+def test_repeated_members_besides_data_are_ignored(spark):
+    body = _body([_row("2024-02-11 01:00", 1)])
+    twice = '{"headers": [1], "headers": [2], ' + body[body.index('"data"'):]
+    rows = P.decode_weather(spark.createDataFrame([(1, T(2024, 2, 10, 8), twice)], "geo_id long, fetched_at timestamp_ntz, body string"))
+    assert rows.count() == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_alias_resolution_on_tables(spark, folder):
     got = {r.target_gtp: (r.origin_gtp, r.rule_no) for r in PI.alias_resolution(spark, data_dir(folder)).collect()}
