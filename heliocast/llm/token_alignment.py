@@ -213,6 +213,7 @@ def _chapters(docs: DataFrame, vocabulary: str | None, piece_model: str | None)
             yield _chapter(number, rows.column("doc_id"), *_aligned(data, bounds, encoders), names)
         for encoder in encoders:  # the worker stays for other stages, which need the memory
             encoder.forget()
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, schema)
 
