@@ -26,6 +26,11 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column])
               .drop("_version_rank"))
 
 
+def run_column(df: DataFrame) -> list[str]:
+    """The number of the ingest run, if ``df`` holds several runs that stay apart."""
+    return [c for c in df.columns if c == "ingest_seq"]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows``.
 

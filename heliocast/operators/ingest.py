@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from heliocast.constants import WEATHER_PARAMS
 from heliocast.operators.aliases import carried_rows
-from heliocast.operators.common import bounded_broadcast, keep_latest
+from heliocast.operators.common import bounded_broadcast, keep_latest, run_column
 
 
 def stamp_rows(decoded: DataFrame, stations: DataFrame,
@@ -20,19 +20,19 @@ def stamp_rows(decoded: DataFrame, stations: DataFrame,
     sites = bounded_broadcast(stations.select("geo_id", "gtp"))
     stamped = decoded.join(sites, "geo_id")
     extra = [c for c in ("_elem",) if c in decoded.columns]
-    return (stamped.select("gtp", "datetime_msc", F.col("fetched_at").alias("loadtime"),
+    return (stamped.select(*run_column(stamped), "gtp", "datetime_msc", F.col("fetched_at").alias("loadtime"),
                            *params, *extra, "geo_id")
                    .na.fill(0.0, list(params)))
 
 
 def latest_own_rows(stamped: DataFrame) -> DataFrame:
-    """One row per site-hour among a batch's own rows.
+    """One row per site-hour among the own rows of each batch.
 
     The latest fetch wins, then the later element of its body; the station
     id only makes the choice deterministic when two stations share a site.
     """
     order = [F.col("loadtime").desc(), F.col("_elem").desc(), F.col("geo_id").desc()]
-    return keep_latest(stamped, ["gtp", "datetime_msc"], order)
+    return keep_latest(stamped, [*run_column(stamped), "gtp", "datetime_msc"], order)
 
 
 def copy_to_aliases(own: DataFrame, rules: DataFrame,
@@ -43,5 +43,6 @@ def copy_to_aliases(own: DataFrame, rules: DataFrame,
     carries: a copy replaces a target's own row for the hours its source
     held at that point, and keeps the source's load time.
     """
-    carried = carried_rows(own.select("gtp", "datetime_msc", "loadtime", *params), rules, ["datetime_msc"])
-    return carried.select("gtp", "datetime_msc", "loadtime", *params)
+    run = run_column(own)
+    carried = carried_rows(own.select(*run, "gtp", "datetime_msc", "loadtime", *params), rules, [*run, "datetime_msc"])
+    return carried.select(*run, "gtp", "datetime_msc", "loadtime", *params)

@@ -12,6 +12,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
@@ -143,6 +144,15 @@ def predict(models: Sequence[GBTRegressionModel], rows: DataFrame, out: str = "p
     return scored.withColumn(out, mean).drop(*names)
 
 
+def predict_by_site(fleet: Sequence[GBTRegressionModel], own: dict[str, list[GBTRegressionModel]], rows: DataFrame) -> DataFrame:
+    """Mean prediction of the site's own models where ``own`` has any, else of the fleet's."""
+    if not own:
+        return predict(fleet, rows)
+    parts = [predict(fleet, rows.where(~F.col("gtp").isin(*own)))]
+    parts += [predict(models, rows.where(F.col("gtp") == F.lit(site))) for site, models in own.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def fit_bagged(rows: DataFrame, config: BoostConfig, seed: int, bags: int = 3,
                parallelism: int | None = None) -> list[GBTRegressionModel]:
     """One model per bag, each weighted by its bootstrap counts.

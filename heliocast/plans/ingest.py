@@ -83,7 +83,7 @@ class IngestRun:
 
 def build_ingest(spark: SparkSession, payloads: DataFrame, stations: DataFrame,
                  rules: DataFrame) -> IngestRun:
-    """Decode, stamp, copy to aliases and dedupe one set of responses.
+    """Decode, stamp, copy to aliases and dedupe the responses of one run, or of several numbered ones.
 
     The validated payloads feed both the batch and the rejects, so they are
     materialised once.

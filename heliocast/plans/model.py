@@ -79,13 +79,17 @@ def _bagged_models(spark: SparkSession, tables_dir: str | Tables, run_ts: dt.dat
 def bagged_predictions(spark: SparkSession, tables_dir: str | Tables,
                        run_ts: dt.datetime = DEFAULT_RUN_TS, n_trees: int = DEFAULT_TREES,
                        seed: int = DEFAULT_SEED, bags: int = 3, models=None,
-                       days: int = TRAINING_LOOKBACK_DAYS) -> DataFrame:
-    """Scoring set with the bagged ensemble's raw prediction × bias coefficient."""
+                       days: int = TRAINING_LOOKBACK_DAYS, bias: float = BIAS_COEFFICIENT,
+                       site_models: dict[str, list] | None = None) -> DataFrame:
+    """Scoring set with the bagged ensemble's raw prediction × bias coefficient.
+
+    Sites in ``site_models`` are predicted by their own models.
+    """
     models = models or _bagged_models(spark, tables_dir, run_ts, n_trees, seed, bags, days)
     score = PD.prepare_scoring_set(spark, tables_dir, run_ts, days)
     rows = ML.assemble(score.withColumn("site_code", site_code_of("gtp")))
-    scored = ML.predict(models, rows)
-    return scored.withColumn("prediction", F.col("prediction") * F.lit(BIAS_COEFFICIENT)).drop(
+    scored = ML.predict_by_site(models, site_models or {}, rows)
+    return scored.withColumn("prediction", F.col("prediction") * F.lit(bias)).drop(
         "features", "site_code")
 
 
@@ -159,9 +163,10 @@ def fit_run(spark: SparkSession, tables_dir: str | Tables, run_ts: dt.datetime =
 
 def forecast_with(spark: SparkSession, tables_dir: str | Tables, fitted: FittedRun, run_ts: dt.datetime = DEFAULT_RUN_TS,
                   days: int = TRAINING_LOOKBACK_DAYS, forecast_id: str = FORECAST_ID,
-                  load_time: dt.datetime | None = None) -> DataFrame:
+                  load_time: dt.datetime | None = None, bias: float = BIAS_COEFFICIENT,
+                  site_models: dict[str, list] | None = None) -> DataFrame:
     """Tomorrow's bounded forecast from what a run has fitted, computed once and not appended."""
-    scored = bagged_predictions(spark, tables_dir, run_ts, models=fitted.models, days=days)
+    scored = bagged_predictions(spark, tables_dir, run_ts, models=fitted.models, days=days, bias=bias, site_models=site_models)
     ceilinged = B.forecast_ceiling(scored, fitted.recent, fitted.seasonal)
     return materialize(B.bound_forecast(ceilinged, F.col("prediction"), load_time or run_ts, forecast_id))
 
@@ -179,23 +184,46 @@ def day_ahead_forecast(spark: SparkSession, tables_dir: str | Tables,
                        recent_days: int = RECENT_PEAK_LOOKBACK_DAYS,
                        forecast_id: str = FORECAST_ID,
                        history_actuals: DataFrame | None = None,
-                       fitted_path: str | None = None, config: ML.BoostConfig | None = None) -> DataFrame:
+                       fitted_path: str | None = None, config: ML.BoostConfig | None = None,
+                       bias: float = BIAS_COEFFICIENT, site_models: dict[str, list] | None = None) -> DataFrame:
     """The forecast job: fit bags, predict tomorrow, bound and append.
 
     ``history_actuals`` may supply maintained hourly actuals (see
     ``streaming.actuals``) for the seasonal ceiling.  With ``fitted_path`` the
     models and peaks are saved there, so the day can be forecast again without
     a fit.  ``config`` replaces the production settings, for example by
-    ``tuning.stored_config``.  Returns the rows appended to the forecast table.
+    ``tuning.stored_config``; ``bias`` and ``site_models`` may come from
+    ``calibration.stored_bias`` and ``calibration.stored_site_models``.  Returns
+    the rows appended to the forecast table.
     """
     fitted = fit_run(spark, tables_dir, run_ts, config or ML.BoostConfig(n_trees=n_trees), seed, days, recent_days, history_actuals)
     if fitted_path:
         fitted.save(fitted_path)
-    rows = forecast_with(spark, tables_dir, fitted, run_ts, days, forecast_id)
+    rows = forecast_with(spark, tables_dir, fitted, run_ts, days, forecast_id, bias=bias, site_models=site_models)
     _append(spark, rows, forecast_table)
     return rows
 
 
+def forecast_unmetered_sites(spark: SparkSession, tables_dir: str | Tables, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                             n_trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED, forecast_table: str | None = None) -> DataFrame:
+    """Tomorrow's forecast of the sites without any meter history, appended to the forecast table.
+
+    In each month and hour such a site is taken to generate at most the largest
+    part of its capacity that a metered site has ever generated then, so it gets
+    no output at night.  Returns the rows with that ceiling.
+    """
+    t = PD._tables(spark, tables_dir)
+    fitted = fit_run(spark, t, run_ts, ML.BoostConfig(n_trees=n_trees), seed)
+    scored = bagged_predictions(spark, t, run_ts, models=fitted.models).select(
+        "gtp", "datetime_msc", "month", "hour", "def_power", "prediction")
+    ceilinged = materialize(B.forecast_ceiling(scored, fitted.recent, fitted.seasonal))
+    unmetered = ceilinged.join(B.unbounded_sites(ceilinged).select("gtp"), "gtp", "left_semi")
+    shares = B.capacity_shares(fitted.seasonal, PD.site_capacity(spark, t))
+    bounded = materialize(B.capped_forecast(B.with_borrowed_ceiling(unmetered, shares), F.col("prediction")))
+    _append(spark, B.forecast_rows(bounded, run_ts), forecast_table)
+    return B.forecast_rows(bounded, run_ts, extra=("ceiling",))
+
+
 def daily_forecast_run(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
                        n_trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED,
                        batches_path: str | None = None, forecast_table: str | None = None,

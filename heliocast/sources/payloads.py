@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliocast.constants import WEATHER_PARAMS
-from heliocast.operators.common import bounded_broadcast
+from heliocast.operators.common import bounded_broadcast, run_column
 
 TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})\z"
 NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
@@ -54,7 +54,7 @@ def validate_payloads(payloads: DataFrame, params: tuple[str, ...] = WEATHER_PAR
     end = F.sha1("body")
     pair = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), end, F.lit('"]')))
     # Exploding keeps the optimizer from copying the parse into every expression on it.
-    parsed = payloads.select("geo_id", "fetched_at", "body", end.alias("_end"), F.explode(F.array(pair)).alias("_pair"))
+    parsed = payloads.select(*run_column(payloads), "geo_id", "fetched_at", "body", end.alias("_end"), F.explode(F.array(pair)).alias("_pair"))
     whole = F.try_variant_get("_pair", "$[1]", "string") == F.col("_end")
     parsed = parsed.withColumn("_doc", F.when(whole, F.try_variant_get("_pair", "$[0]", "variant")))
     d = F.col("_doc")
@@ -76,7 +76,7 @@ def validate_payloads(payloads: DataFrame, params: tuple[str, ...] = WEATHER_PAR
          .when(F.exists(cells, lambda r: ~F.forall(F.slice(r, 2, len(params)), _is_number_or_null)),
                F.lit("a data row has a value that is not a number or null"))
     )
-    return parsed.select("geo_id", "fetched_at", "_rows", reason.alias("reason"))
+    return parsed.select(*run_column(parsed), "geo_id", "fetched_at", "_rows", reason.alias("reason"))
 
 
 def explode_rows(valid: DataFrame, params: tuple[str, ...] = WEATHER_PARAMS) -> DataFrame:
@@ -85,10 +85,10 @@ def explode_rows(valid: DataFrame, params: tuple[str, ...] = WEATHER_PARAMS) ->
     ``_elem`` keeps the element's position in its body, which breaks ties
     between two rows of one payload for the same hour.
     """
-    exploded = valid.select("geo_id", "fetched_at", F.posexplode("_rows").alias("_elem", "_row"))
+    exploded = valid.select(*run_column(valid), "geo_id", "fetched_at", F.posexplode("_rows").alias("_elem", "_row"))
     row = F.col("_row")
     return exploded.select(
-        "geo_id", "fetched_at",
+        *run_column(valid), "geo_id", "fetched_at",
         _time_of(row[0]).alias("datetime_msc"),
         *[F.try_variant_get(row[i + 1], "$", "double").alias(p) for i, p in enumerate(params)],
         "_elem")
@@ -110,5 +110,5 @@ def weather_rejects(validated: DataFrame, stations: DataFrame) -> DataFrame:
     flagged = validated.join(bounded_broadcast(known), "geo_id", "left")
     reason = F.coalesce(F.col("reason"),
                         F.when(F.col("_known").isNull(), F.lit("unknown station")))
-    return (flagged.select("geo_id", "fetched_at", reason.alias("reason"))
+    return (flagged.select(*run_column(flagged), "geo_id", "fetched_at", reason.alias("reason"))
                    .where(F.col("reason").isNotNull()))

@@ -30,6 +30,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("fetched_at", _NTZ),
         T.StructField("body", T.StringType()),
     ]),
+    "archived_payloads": T.StructType([
+        T.StructField("ingest_seq", T.LongType()),
+        T.StructField("geo_id", T.LongType()),
+        T.StructField("fetched_at", _NTZ),
+        T.StructField("body", T.StringType()),
+    ]),
     "weather": T.StructType(
         [
             T.StructField("gtp", T.StringType()),
@@ -85,7 +91,7 @@ def read_table(spark: SparkSession, tables_dir: str | list[str], name: str,
 # Column by which a compacted weather history is divided into folders.
 LOAD_DATE = "load_date"
 # Time column that says when a row became known, per append-only table.
-KNOWN_AT = {"weather": "loadtime", "point_mains": "DT", "weather_payloads": "fetched_at"}
+KNOWN_AT = {"weather": "loadtime", "point_mains": "DT", "weather_payloads": "fetched_at", "archived_payloads": "fetched_at"}
 
 
 class Tables:
