@@ -8,14 +8,16 @@ block of texts, whatever the number of rows in an Arrow batch.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 BLOCK_BYTES = 2 << 20
-_BASE = 0x9E3779B97F4A7C15
+LONG_SPAN = 256
+_BASE, _FACTOR, _HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(32)
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def byte_table(members: Iterable[int]) -> np.ndarray:
@@ -73,29 +75,52 @@ def spans(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, np.flatnonzero(inside & ~after) + 1, np.searchsorted(starts, bounds)
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2**64 and of its inverse."""
-    base, inverse = _BASE, pow(_BASE, -1, 1 << 64)
-    up, down = (np.full(size, x, dtype=np.uint64) for x in (base, inverse))
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
-
-
 def scramble(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the 64 output bits."""
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(32))
+    h = h ^ (h >> _HALF)
+    for _ in range(2):
+        h *= _FACTOR
+        h ^= h >> _HALF
+    return h
+
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each ``data[start:end]``, equal for equal bytes wherever they stand.
 
-def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each ``values[start:end]``, equal for equal contents wherever they stand."""
-    size = 1 << max(22, int(len(values) + 1).bit_length())
-    up, down = _powers(size)
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[:len(values)], out=sums[1:])
-    return scramble((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    Eight bytes of all spans are taken in at a time.  Long spans, of which there
+    are few for their bytes, are hashed one by one.
+    """
+    padded = np.zeros(len(data) + 8, np.uint8)
+    padded[:len(data)] = data
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    sizes = ends - starts
+    found = sizes.astype(np.uint64) * _BASE
+    at = np.flatnonzero(sizes <= LONG_SPAN)
+    done = 0
+    while len(at):
+        left = np.minimum(sizes[at] - done, 8)
+        found[at] = scramble(found[at] ^ (eights[starts[at] + done] & _LOW_BYTES[left]))
+        done += 8
+        at = at[sizes[at] > done]
+    for i in np.flatnonzero(sizes > LONG_SPAN).tolist():
+        found[i] = xxhash.xxh3_64_intdigest(data[starts[i]:ends[i]])
+    return found
+
+
+def gram_hashes(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each place in ``at`` on, made from the words' own hashes."""
+    if not len(at):
+        return np.empty(0, np.uint64)
+    found, reach = hashes, 1
+    while reach < size:
+        # Two runs of ``reach`` words make a longer one; the last two may overlap.
+        step = min(reach, size - reach)
+        joined = found[:len(found) - step] * _BASE
+        joined += found[step:]
+        joined ^= joined >> _HALF
+        joined *= _FACTOR
+        found, reach = joined, reach + step
+    return scramble(found[at])
 
 
 def windows(first: np.ndarray, size: int) -> np.ndarray:
@@ -124,7 +149,7 @@ def winnow(hashes: np.ndarray, first: np.ndarray, gram: int, span: int) -> np.nd
     if not len(at):
         return at, np.empty(0, np.uint64)
     grams = np.full(len(hashes), np.iinfo(np.uint64).max, dtype=np.uint64)
-    grams[at] = range_hashes(hashes, at, at + gram)
+    grams[at] = gram_hashes(hashes, at, gram)
     width = span - gram + 1
     whole = windows(first, span)
     if not len(whole):

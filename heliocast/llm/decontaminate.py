@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliocast.llm import tables
-from heliocast.llm.arrow_text import ALPHANUMERIC, lower_ascii, range_hashes, spans, text_blocks, windows, winnow
+from heliocast.llm.arrow_text import ALPHANUMERIC, gram_hashes, lower_ascii, span_hashes, spans, text_blocks, windows, winnow
 from heliocast.sources.sinks import materialize
 
 GRAM = 8
@@ -36,7 +36,7 @@ def _block_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     """Hash of every word, and the words of each text."""
     data = lower_ascii(data)
     starts, ends, first = spans(ALPHANUMERIC[data], bounds)
-    return range_hashes(data, starts, ends), first
+    return span_hashes(data, starts, ends), first
 
 
 def benchmark_fingerprints(items: DataFrame, window: int) -> DataFrame:
@@ -45,10 +45,11 @@ def benchmark_fingerprints(items: DataFrame, window: int) -> DataFrame:
         for rows, data, bounds in text_blocks(batches):
             words, first = _block_hashes(data, bounds)
             counts = np.diff(first)
-            at, hashes = winnow(words, first, min(GRAM, window), window)
-            short = np.flatnonzero((counts > 0) & (counts < window))
-            at = np.concatenate([at, first[short]])
-            hashes = np.concatenate([hashes, range_hashes(words, first[short], first[short + 1])])
+            found = [winnow(words, first, min(GRAM, window), window)]
+            for size in range(1, window):
+                whole = first[:-1][counts == size]
+                found.append((whole, gram_hashes(words, whole, size)))
+            at, hashes = (np.concatenate(x) for x in zip(*found))
             owner = np.searchsorted(first, at, side="right") - 1
             yield pa.record_batch([rows.column("item").take(pa.array(owner)), pa.array(np.minimum(counts[owner], window)),
                                    pa.array(hashes.view(np.int64)), pa.array(at - first[owner])],
@@ -67,7 +68,7 @@ def _document_fingerprints(docs: DataFrame, window: int, short: list[int], slots
             found = [winnow(words, first, min(GRAM, window), window)]
             for size in short:
                 at = windows(first, size)
-                found.append((at, range_hashes(words, at, at + size)))
+                found.append((at, gram_hashes(words, at, size)))
             at, hashes = (np.concatenate(x) for x in zip(*found))
             hit = wanted[hashes & np.uint64(FILTER_SLOTS - 1)]
             at, hashes = at[hit], hashes[hit]

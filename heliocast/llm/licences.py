@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliocast.llm.arrow_text import ALPHANUMERIC, byte_table, lower_ascii, range_hashes, spans, text_blocks, windows
+from heliocast.llm.arrow_text import ALPHANUMERIC, byte_table, gram_hashes, lower_ascii, span_hashes, spans, text_blocks, windows
 from heliocast.sources.sinks import materialize
 
 # Usual short notices and titles of each licence, by SPDX identifier.
@@ -55,7 +55,7 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """Hashes and starts of the words, and the words of each text."""
     data = lower_ascii(data)
     starts, ends, first = spans(ALPHANUMERIC[data], bounds)
-    return range_hashes(data, starts, ends), starts, first
+    return span_hashes(data, starts, ends), starts, first
 
 
 def _in_sentence(data: np.ndarray) -> np.ndarray:
@@ -94,7 +94,7 @@ def read_templates() -> Templates:
 
     at = windows(first, GRAM)
     owner = np.searchsorted(first, at, side="right") - 1
-    keys = np.stack([range_hashes(hashes, at, at + GRAM), owner.astype(np.uint64)])
+    keys = np.stack([gram_hashes(hashes, at, GRAM), owner.astype(np.uint64)])
     _, once, n = np.unique(keys, axis=1, return_index=True, return_counts=True)
     once = once[n == 1]
     return Templates(np.array(licences, dtype=object), len(short), np.diff(first), terms, counts,
@@ -104,7 +104,7 @@ def read_templates() -> Templates:
 def _passages(hashes: np.ndarray, first: np.ndarray, templates: Templates) -> Iterator[tuple[int, int, int, int]]:
     """``(text, template, begin, end)``: the words of each text that may be a copy of a template."""
     at = windows(first, GRAM)
-    grams = range_hashes(hashes, at, at + GRAM)
+    grams = gram_hashes(hashes, at, GRAM)
     low = np.minimum(np.searchsorted(templates.grams, grams), len(templates.grams) - 1)
     hit = templates.grams[low] == grams
     at, low = at[hit], low[hit]

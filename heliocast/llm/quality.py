@@ -4,7 +4,8 @@ Each document's histograms of character classes and of common words are
 compared with references by Jensen-Shannon distance.  The references are the
 mean histograms of each language over all documents that pass the counting
 rules, so one source or one very long text has no more say than its documents.
-Documents of a language too rare for a reference are judged by the counts alone.
+A document may be like its own language or like any widespread one, since labels
+err.  A language with too few documents for a mean is judged by the counts alone.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliocast.llm import tables
-from heliocast.llm.arrow_text import NOT_SPACE, byte_table, range_hashes, scramble, spans, text_blocks, windows
+from heliocast.llm.arrow_text import NOT_SPACE, byte_table, gram_hashes, scramble, span_hashes, spans, text_blocks, windows
+from heliocast.operators.common import bounded_broadcast
 from heliocast.sources.sinks import materialize
 
 # Frequent function words of English, French, German and Spanish.
@@ -42,8 +43,16 @@ CHARACTER_CLASSES = (
     _UPPER, _LOWER, ~NOT_SPACE, _STOP, _OTHER_LETTER,
     NOT_SPACE & ~(_UPPER | _LOWER | _DIGIT | _STOP | _OTHER_LETTER | _CONTINUATION))
 
-# A language needs this share of the documents for a reference, so there are at most 1,000.
-LEAST_SHARE = 0.001
+# A mean over fewer documents says little about a language.
+LEAST_DOCUMENTS = 30
+# More languages than that, of half a kilobyte each, are joined by a shuffle.
+MOST_BROADCAST = 100_000
+# Widespread languages have this share of the documents, so there are at most 1,000.
+WIDESPREAD_SHARE = 0.001
+# Entries of a mean: the classes, the common words and all other words.
+WIDTH = len(CHARACTER_CLASSES) + len(COMMON_WORDS) + 1
+# Bytes are counted in stretches, since counting widens them.
+_STRETCH = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -74,16 +83,23 @@ def _copies(hashes: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
     return np.bincount(owner, minlength=n_texts) - np.bincount(owner[firsts], minlength=n_texts)
 
 
+def _byte_counts(data: np.ndarray) -> np.ndarray:
+    counts = np.bincount(data[:_STRETCH], minlength=256)
+    for start in range(_STRETCH, len(data), _STRETCH):
+        counts += np.bincount(data[start:start + _STRETCH], minlength=256)
+    return counts
+
+
 def measure(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     """Counts and histograms of every text of a block."""
     inside = NOT_SPACE[data]
     starts, ends, first = spans(inside, bounds)
-    words = range_hashes(data, starts, ends)
+    words = span_hashes(data, starts, ends)
     n_words = np.diff(first)
     owner = np.repeat(np.arange(len(n_words)), n_words)
 
     at = windows(first, 3)
-    repeated = at[_repeated(range_hashes(words, at, at + 3), owner[at])]
+    repeated = at[_repeated(gram_hashes(words, at, 3), owner[at])]
     covered = np.zeros(len(words), bool)
     for i in range(3):
         covered[repeated + i] = True
@@ -91,14 +107,14 @@ def measure(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     line_starts, line_ends, lines = spans(data != 0x0A, bounds)
     filled = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_owner = np.repeat(np.arange(len(n_words)), np.diff(lines))[filled]
-    line_hashes = range_hashes(data, line_starts[filled], line_ends[filled])
+    line_hashes = span_hashes(data, line_starts[filled], line_ends[filled])
 
     common = _common_hashes()
     place = np.minimum(np.searchsorted(common, words), len(common) - 1)
     known = common[place] == words
     by_word = np.bincount(owner[known] * len(common) + place[known], minlength=len(n_words) * len(common))
     by_word = by_word.reshape(len(n_words), len(common))
-    by_byte = np.array([np.bincount(data[a:b], minlength=256) for a, b in pairwise(bounds.tolist())])
+    by_byte = np.array([_byte_counts(data[a:b]) for a, b in pairwise(bounds.tolist())])
     return {
         "n_words": n_words,
         "word_chars": by_byte @ (NOT_SPACE & ~_CONTINUATION).astype(int),
@@ -114,7 +130,7 @@ def _common_hashes() -> np.ndarray:
     encoded = [w.encode() for w in COMMON_WORDS]
     ends = np.cumsum([len(w) for w in encoded])
     data = np.frombuffer(b"".join(encoded), np.uint8)
-    return np.unique(range_hashes(data, ends - [len(w) for w in encoded], ends))
+    return np.unique(span_hashes(data, ends - [len(w) for w in encoded], ends))
 
 
 def _base_failed(found: dict[str, np.ndarray], limits: Limits) -> np.ndarray:
@@ -126,8 +142,11 @@ def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
 
-def distances(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (0 to 1) of each histogram to the nearest reference."""
+def distances(counts: np.ndarray, references: Iterable[np.ndarray]) -> np.ndarray:
+    """Jensen-Shannon distance (0 to 1) of each histogram to the nearest reference.
+
+    A reference is one histogram for all, or an array with one for each.
+    """
     def divergence(p: np.ndarray, middle: np.ndarray) -> np.ndarray:
         return (p * np.log2(np.where(p > 0, p, 1) / np.where(p > 0, middle, 1))).sum(axis=1)
 
@@ -145,15 +164,18 @@ _HISTOGRAMS = ("classes", "common")
 
 @dataclass(frozen=True)
 class References:
-    """Class and word histograms, one row for each of the languages."""
-
-    langs: list[str]
-    classes: np.ndarray
-    common: np.ndarray
+    """Mean histograms, classes before words: those of widespread languages, and ``(lang, mean)`` of every language."""
 
+    widespread: np.ndarray
+    by_language: DataFrame
 
-def _languages(column: pa.Array) -> pa.Array:
-    return column.cast(pa.string()).fill_null("")
+    def attach(self, rows: DataFrame, lang_col: str = "lang") -> tuple[DataFrame, str]:
+        """``rows`` with the mean of each row's own language, null if it has none, and that column's name."""
+        mean = tables.unused_name(rows, "mean")
+        key = tables.unused_name(rows, "key")
+        means = self.by_language.select(F.col("lang").alias(key), F.col("mean").alias(mean))
+        own = F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit(""))
+        return rows.join(means, own == F.col(key), "left").drop(key), mean
 
 
 def measure_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -182,25 +204,29 @@ def _measured(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
 
 def _mean_histograms(measures: DataFrame, limits: Limits, near: References | None) -> References:
     """Means by language over the documents that pass, given references by their distances too."""
+    rows, own = near.attach(measures) if near else (measures, None)
+    widespread = near.widespread if near else None
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = _measured(batch)
-            passed = judge(found, batch.column("lang"), near, limits)["kept"] if near else ~_base_failed(found, limits)
+            passed = judge(found, batch.column(own), widespread, limits)["kept"] if own else ~_base_failed(found, limits)
             shares = np.hstack([np.ones((len(passed), 1)), *(_shares(found[c]) for c in _HISTOGRAMS)])
-            langs = np.array(_languages(batch.column("lang")).to_pylist(), dtype=object)
+            langs = np.array(batch.column("lang").fill_null("").to_pylist(), dtype=object)
             for lang in set(langs[passed]):
                 sums = shares[passed & (langs == lang)].sum(axis=0)
                 yield pa.record_batch([pa.array([lang] * len(sums)), pa.array(np.arange(len(sums))), pa.array(sums)],
                                       ["lang", "i", "x"])
 
-    sums = measures.mapInArrow(run, "lang string, i bigint, x double").groupBy("lang", "i").agg(F.sum("x").alias("x"))
-    sums = materialize(sums)
-    total = sums.where("i = 0").agg(F.sum("x")).first()[0] or 0
-    large = sums.where(f"i = 0 and x >= {LEAST_SHARE * total!r}").select("lang")
-    rows = sums.join(large, "lang", "left_semi").orderBy("lang", "i").collect()
-    means = np.array([r.x for r in rows]).reshape(-1, 2 + len(CHARACTER_CLASSES) + len(COMMON_WORDS))
-    means = means[:, 1:] / means[:, :1]
-    return References([r.lang for r in rows if r.i == 0], means[:, :len(CHARACTER_CLASSES)], means[:, len(CHARACTER_CLASSES):])
+    sums = (rows.mapInArrow(run, "lang string, i bigint, x double").groupBy("lang", "i").agg(F.sum("x").alias("x"))
+            .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("i", "x")))["x"].alias("sums")))
+    n = F.col("sums")[0]
+    means = bounded_broadcast(
+        sums.select("lang", n.alias("n"), F.transform(F.slice("sums", 2, WIDTH), lambda x: x / n).alias("mean"))
+        .where(F.col("n") >= LEAST_DOCUMENTS), MOST_BROADCAST)
+    total = means.agg(F.sum("n")).first()[0] or 0
+    most = means.where(F.col("n") >= WIDESPREAD_SHARE * total).orderBy("lang").select("mean").collect()
+    return References(np.array([r.mean for r in most]).reshape(-1, WIDTH), means.select("lang", "mean"))
 
 
 def language_references(measures: DataFrame, limits: Limits = Limits()) -> References:
@@ -212,15 +238,19 @@ def language_references(measures: DataFrame, limits: Limits = Limits()) -> Refer
     return _mean_histograms(measures, limits, _mean_histograms(measures, limits, None))
 
 
-def judge(found: dict[str, np.ndarray], langs: pa.Array, references: References, limits: Limits) -> dict[str, np.ndarray]:
-    """The counts with distances and verdict added; distances count only for languages that have a reference."""
-    class_distance, word_distance = distances(found["classes"], references.classes), distances(found["common"], references.common)
-    known = pc.is_in(_languages(langs), value_set=pa.array(references.langs, pa.string())).to_numpy(zero_copy_only=False)
-    far = (((class_distance > limits.class_distance) & (found["word_chars"] >= limits.class_guard))
-           | ((word_distance > limits.word_distance) & (found["n_words"] >= limits.word_guard)))
+def judge(found: dict[str, np.ndarray], own: pa.Array, widespread: np.ndarray, limits: Limits) -> dict[str, np.ndarray]:
+    """The counts with distances and verdict added; without an ``own`` mean of its language a text isn't judged by distance."""
+    known = own.is_valid().to_numpy(zero_copy_only=False)
+    means = own.drop_null().flatten().to_numpy(zero_copy_only=False).reshape(-1, WIDTH)
+    near = {}
+    for name, part in (("classes", slice(len(CHARACTER_CLASSES))), ("common", slice(len(CHARACTER_CLASSES), None))):
+        near[name] = distances(found[name], widespread[:, part])
+        near[name][known] = np.minimum(near[name][known], distances(found[name][known], [means[:, part]]))
+    far = (((near["classes"] > limits.class_distance) & (found["word_chars"] >= limits.class_guard))
+           | ((near["common"] > limits.word_distance) & (found["n_words"] >= limits.word_guard)))
     base_failed = _base_failed(found, limits)
     return found | {"base_failed": base_failed, "kept": ~base_failed & ~(far & known),
-                    "class_distance": class_distance, "word_distance": word_distance}
+                    "class_distance": near["classes"], "word_distance": near["common"]}
 
 
 _REPORT = {**dict.fromkeys(_COUNTS, "bigint"), "base_failed": "boolean", "kept": "boolean",
@@ -237,14 +267,16 @@ def quality_report(docs: DataFrame, limits: Limits = Limits(), id_col: str = "do
     """
     measures = materialize(measure_documents(docs, id_col, text_col, lang_col))
     references = language_references(measures, limits)
+    rows, own = references.attach(measures)
+    widespread = references.widespread
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = judge(_measured(batch), batch.column("lang"), references, limits)
+            found = judge(_measured(batch), batch.column(own), widespread, limits)
             yield pa.record_batch([batch.column("doc_id"), *(pa.array(found[c]) for c in _REPORT)], ["doc_id", *_REPORT])
 
     kind = measures.schema["doc_id"].dataType.simpleString()
-    return measures.mapInArrow(run, ", ".join([f"doc_id {kind}", *(f"{c} {t}" for c, t in _REPORT.items())]))
+    return rows.mapInArrow(run, ", ".join([f"doc_id {kind}", *(f"{c} {t}" for c, t in _REPORT.items())]))
 
 
 def keep_good(docs: DataFrame, limits: Limits = Limits(), text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -255,12 +287,15 @@ def keep_good(docs: DataFrame, limits: Limits = Limits(), text_col: str = "text"
     """
     anonymous = docs.select(F.lit(0).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     references = language_references(materialize(measure_documents(anonymous)), limits)
+    judged, own = references.attach(docs, lang_col)
+    widespread = references.widespread
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_blocks(batches, text_col):
-            yield rows.filter(pa.array(judge(measure(data, bounds), rows.column(lang_col), references, limits)["kept"]))
+            kept = judge(measure(data, bounds), rows.column(own), widespread, limits)["kept"]
+            yield rows.drop_columns([own]).filter(pa.array(kept))
 
-    return docs.mapInArrow(run, docs.schema)
+    return judged.mapInArrow(run, docs.schema)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliocast.llm import tables
-from heliocast.llm.arrow_text import NOT_SPACE, range_hashes, spans, text_blocks, windows, winnow
+from heliocast.llm.arrow_text import NOT_SPACE, gram_hashes, scramble, span_hashes, spans, text_blocks, windows, winnow
 
 GRAM = 10
 # Bits of the filter of shared anchors: 16 MB for any corpus.  A fuller filter lets more windows through to the join.
@@ -32,7 +32,7 @@ _RESULT = "n_words bigint, n_removed bigint, removed array<struct<start: bigint,
 
 def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, first = spans(NOT_SPACE[data], bounds)
-    return range_hashes(data, starts, ends), first
+    return span_hashes(data, starts, ends), first
 
 
 def anchors(docs: DataFrame, span: int) -> DataFrame:
@@ -48,10 +48,10 @@ def anchors(docs: DataFrame, span: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, hash bigint")
 
 
-def in_several(rows: DataFrame) -> DataFrame:
-    """The hashes that documents of different ids have, with the smallest id."""
-    return (rows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-            .where("first < last").select("hash", "first"))
+def in_several(rows: DataFrame, *keys: str) -> DataFrame:
+    """The keys that documents of different ids have, with the smallest id."""
+    return (rows.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+            .where("first < last").select(*keys, "first"))
 
 
 def hash_filter(hashes: DataFrame) -> np.ndarray:
@@ -65,7 +65,11 @@ def hash_filter(hashes: DataFrame) -> np.ndarray:
 
 
 def windows_near(docs: DataFrame, shared: np.ndarray, span: int) -> DataFrame:
-    """``(row, doc_id, hash, place)``: the windows that hold an anchor in the filter ``shared``."""
+    """``(row, doc_id, hash, more, place)``: the windows that hold an anchor in the filter ``shared``.
+
+    ``hash`` and ``more`` are two independent hashes of a window, of 96 bits in
+    all, so that unequal windows stay apart in any corpus.
+    """
     gram = min(GRAM, span)
     bits = docs.sparkSession.sparkContext.broadcast(shared)
 
@@ -83,11 +87,12 @@ def windows_near(docs: DataFrame, shared: np.ndarray, span: int) -> DataFrame:
             at = at[np.cumsum(edge)[at] > 0]
             owner = np.searchsorted(first, at, side="right") - 1
             yield pa.record_batch([*(rows.column(c).take(pa.array(owner)) for c in ("row", "doc_id")),
-                                   pa.array(range_hashes(words, at, at + span).view(np.int64)),
-                                   pa.array((at - first[owner]).astype(np.int32))], ["row", "doc_id", "hash", "place"])
+                                   pa.array(gram_hashes(words, at, span).view(np.int64)),
+                                   pa.array(gram_hashes(scramble(~words), at, span).astype(np.uint32).view(np.int32)),
+                                   pa.array((at - first[owner]).astype(np.int32))], ["row", "doc_id", "hash", "more", "place"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"row bigint, doc_id {kind}, hash bigint, place int")
+    return docs.mapInArrow(run, f"row bigint, doc_id {kind}, hash bigint, more int, place int")
 
 
 def _removed(n_words: int, places: list[int], span: int) -> list[tuple[int, int]]:
@@ -138,8 +143,8 @@ def repeated_passages(docs: DataFrame, span: int = 50, id_col: str = "doc_id", t
     text = F.col(text_col).cast("string")
     # Rows of equal id and text have the same repeats, so a hash of both names a row in every scan.
     source = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(id_col, text).alias("row"))
-    near = windows_near(source, hash_filter(in_several(anchors(source, span))), span)
-    repeats = (near.join(in_several(near), "hash").where("first < doc_id")
+    near = windows_near(source, hash_filter(in_several(anchors(source, span), "hash")), span)
+    repeats = (near.join(in_several(near, "hash", "more"), ["hash", "more"]).where("first < doc_id")
                .groupBy("row").agg(F.collect_set("place").alias("repeats")))
     return _cut(source.join(repeats, "row", "left"), span)
 
