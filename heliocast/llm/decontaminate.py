@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from heliocast.sources.sinks import materialize
 GRAM = 8
 # Slots of the filter that spares the join most fingerprints; a fixed 4 MB, whatever the benchmark's size.
 FILTER_SLOTS = 1 << 22
+# Texts of a benchmark up to this size are looked up in every task; those of a larger one travel with the alignments.
+BROADCAST_BYTES = 32 << 20
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 
@@ -101,15 +105,19 @@ def matched_words(words: list[str], item: list[str], shift: int, window: int) ->
     return found
 
 
-def _extend(candidates: DataFrame, window: int) -> DataFrame:
-    """Hit words and items of each candidate document, from its text and its alignments with items."""
+def _extend(candidates: DataFrame, window: int, texts: Broadcast[dict[int, str]] | None) -> DataFrame:
+    """Hit words and items of each candidate document, from its text and its alignments with items.
+
+    The items' texts are those in ``texts``, or without it those beside the alignments.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = lru_cache(maxsize=1024)(_words)
         for batch in batches:
             n_hit, items = [], []
             for text, found in zip(batch.column("text"), batch.column("found")):
                 words, hit, of = _words(text.as_py()), set(), set()
                 for alignment in found.as_py() or ():
-                    item = _words(alignment["text"])
+                    item = split(texts.value[alignment["item"]] if texts else alignment["text"])
                     for shift in alignment["shifts"]:
                         if places := matched_words(words, item, shift, window):
                             hit.update(places)
@@ -141,17 +149,23 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, least
     slot = F.col("hash").bitwiseAND(F.lit(FILTER_SLOTS - 1)).alias("slot")
     slots = prints.select(slot).distinct().toPandas()["slot"].to_numpy(np.int64)
 
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = None
+    if size <= BROADCAST_BYTES:
+        texts = docs.sparkSession.sparkContext.broadcast({r.item: r.text for r in items.select("item", "text").collect()})
+        items = items.withColumn("text", F.lit(None).cast("string"))
+
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     scanned = materialize(_document_fingerprints(source, window, sorted(short), slots)
                           .withColumn("row", F.monotonically_increasing_id()))
     hits = (scanned.where("text is not null").select("row", F.explode(F.arrays_zip("hashes", "places")).alias("h"))
             .select("row", F.col("h.hashes").alias("hash"), F.col("h.places").alias("place")))
     found = (hits.join(prints, "hash").groupBy("row", "item").agg(F.collect_set(F.expr("place - at")).alias("shifts"))
-             .join(items, "item").groupBy("row").agg(F.collect_list(F.struct("item_id", "text", "shifts")).alias("found")))
+             .join(items, "item").groupBy("row").agg(F.collect_list(F.struct("item", "item_id", "text", "shifts")).alias("found")))
     candidates = scanned.where("text is not null").join(found, "row", "left").select("doc_id", "n_words", "text", "found")
     clean = (scanned.where("text is null")
              .select("doc_id", "n_words", F.lit(0).cast("bigint").alias("n_hit"), F.array().cast("array<string>").alias("items")))
-    return (_extend(candidates, window).union(clean)
+    return (_extend(candidates, window, texts).union(clean)
             .withColumn("contaminated", F.expr(f"n_hit > 0 and 100 * n_hit >= {int(least_percent)} * n_words")))
 
 
