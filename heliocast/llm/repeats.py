@@ -67,8 +67,8 @@ def hash_filter(hashes: DataFrame) -> np.ndarray:
 def windows_near(docs: DataFrame, shared: np.ndarray, span: int) -> DataFrame:
     """``(row, doc_id, hash, more, place)``: the windows that hold an anchor in the filter ``shared``.
 
-    ``hash`` and ``more`` are two independent hashes of a window, of 96 bits in
-    all, so that unequal windows stay apart in any corpus.
+    ``hash`` and ``more`` are two independent hashes of a window, of 80 bits in
+    all: among 10**12 unequal windows, less than one pair is expected to agree.
     """
     gram = min(GRAM, span)
     bits = docs.sparkSession.sparkContext.broadcast(shared)
@@ -88,11 +88,11 @@ def windows_near(docs: DataFrame, shared: np.ndarray, span: int) -> DataFrame:
             owner = np.searchsorted(first, at, side="right") - 1
             yield pa.record_batch([*(rows.column(c).take(pa.array(owner)) for c in ("row", "doc_id")),
                                    pa.array(gram_hashes(words, at, span).view(np.int64)),
-                                   pa.array(gram_hashes(scramble(~words), at, span).astype(np.uint32).view(np.int32)),
+                                   pa.array(gram_hashes(scramble(~words), at, span).astype(np.uint16).view(np.int16)),
                                    pa.array((at - first[owner]).astype(np.int32))], ["row", "doc_id", "hash", "more", "place"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"row bigint, doc_id {kind}, hash bigint, more int, place int")
+    return docs.mapInArrow(run, f"row bigint, doc_id {kind}, hash bigint, more smallint, place int")
 
 
 def _removed(n_words: int, places: list[int], span: int) -> list[tuple[int, int]]:
