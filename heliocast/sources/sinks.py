@@ -31,6 +31,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(place) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(place))
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` whose write has ended."""
+    fs, place = _file_system(spark, path)
+    if not fs.exists(place):
+        return []
+    done = spark._jvm.org.apache.hadoop.fs.Path
+    return [f.getPath().getName() for f in fs.listStatus(place) if fs.exists(done(f.getPath(), "_SUCCESS"))]
+
+
 def is_single_file(spark: SparkSession, path: str) -> bool:
     """Whether a table is one file instead of a folder."""
     fs, place = _file_system(spark, path)

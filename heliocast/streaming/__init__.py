@@ -1,8 +1,7 @@
 """Continuous variants of the meter rollup and the weather ingest.
 
-Both write to *versioned* Parquet tables: every micro-batch writes its rows
-under ``batch_id=<n>``, overwriting that folder if the batch is replayed
-after a failure, and readers keep the row of the highest batch per key.
-Together with the checkpointed source offsets (and, for the rollup, the
-checkpointed aggregation state) a restart neither loses nor repeats input.
+Both write Parquet tables batch by batch: a micro-batch has a folder of its
+own, which a replay after a failure overwrites.  Together with the
+checkpointed source offsets a restart neither loses nor repeats input.
+Readers put the batches together, most of them merged beforehand.
 """

@@ -1,10 +1,9 @@
 """Hourly site actuals kept current from a stream of meter readings.
 
-Readings join the static channel list (broadcast) and feed a stateful
-aggregation per site and calendar hour with no watermark: a reading is
-never too late, even one stamped decades before the others, so an hour's
-state lives as long as the table row it backs.  Update mode emits only the
-hours a batch changed; they are written as a new version of the table.
+Each micro-batch joins its readings to the static channel list (broadcast) and
+writes their sums per site and calendar hour.  The sums of all batches are added
+up on reading, and merged now and then.  So the stream itself keeps no state, and
+a reading is never too late, even one stamped decades before the others.
 """
 
 from __future__ import annotations
@@ -19,19 +18,26 @@ from heliocast.operators.meters import generation_points
 from heliocast.session import fresh_path
 from heliocast.sources.tables import SCHEMAS, Tables
 from heliocast.sources.tables import table_path as table_path_of
-from heliocast.streaming.versioned import read_latest, stream_source, write_version
+from heliocast.streaming.versioned import MERGE_EVERY, read_batches, stream_source, write_batch
 
 
-# Layout version of this stream's checkpointed state; a change of the
-# aggregation or sink layout takes a new folder instead of an old checkpoint.
-STATE_VERSION = "v2"
+# Layout of this stream's table, whose batches hold sums to be added up; it stands apart from tables of other layouts.
+LAYOUT = "hourly-sums"
+
+
+def add_up(sums: DataFrame) -> DataFrame:
+    """One row per site and hour from the sums of several batches."""
+    return sums.groupBy("gtp", "hour_start").agg(F.min("dt").alias("dt"), F.sum("energy").alias("energy"))
 
 
 def start_hourly_actuals(spark: SparkSession, readings_dir: str, channels: DataFrame,
                          table_path: str, checkpoint_path: str, file_glob: str | None = None,
                          max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
-    """Start the rollup stream over Parquet files landing in ``readings_dir``."""
+                         available_now: bool = True, merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Start the rollup stream over Parquet files landing in ``readings_dir``.
+
+    The sums of every ``merge_every`` batches are merged with the earlier ones.
+    """
     reader = spark.readStream.schema(SCHEMAS["point_mains"])
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -39,25 +45,22 @@ def start_hourly_actuals(spark: SparkSession, readings_dir: str, channels: DataF
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     readings = reader.parquet(readings_dir)
     dim = bounded_broadcast(channels.select("ID_PP", "gtp"))
-    hourly = (readings.join(dim, "ID_PP")
-                      .groupBy("gtp", hour_floor("DT").alias("hour_start"))
-                      .agg(F.min("DT").alias("dt"), F.sum("Val").alias("energy")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, table_path, batch_id)
+        rows = batch.join(dim, "ID_PP").select("gtp", hour_floor("DT").alias("hour_start"), F.col("DT").alias("dt"), F.col("Val").alias("energy"))
+        write_batch(add_up(rows), f"{table_path}/{LAYOUT}", batch_id, add_up, merge_every)
 
-    writer = (hourly.writeStream.outputMode("update").foreachBatch(write)
-                    .option("checkpointLocation", checkpoint_path))
+    writer = readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_hourly_actuals(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """Current hourly actuals: latest version per site-hour, rounded."""
-    latest = read_latest(spark, table_path, ["gtp", "hour_start"])
-    if latest is None:
+    """Current hourly actuals: the sums of all batches per site and hour, rounded."""
+    sums = read_batches(spark, f"{table_path}/{LAYOUT}")
+    if sums is None:
         return None
-    return latest.select("gtp", "dt", round_energy("energy").alias("fact"))
+    return add_up(sums).select("gtp", "dt", round_energy("energy").alias("fact"))
 
 
 def stream_hourly_actuals(spark: SparkSession, tables_dir: str, table_path: str | None = None,
@@ -65,13 +68,13 @@ def stream_hourly_actuals(spark: SparkSession, tables_dir: str, table_path: str
     """Run the rollup stream over the stored readings until caught up.
 
     The readings table of ``tables_dir`` is the stream's source.  Pass
-    ``table_path`` and ``checkpoint_path`` to keep the result and progress
-    across runs (a rerun then resumes where the last one stopped); without
-    them each call starts from a fresh folder under the work root.
+    ``table_path`` to keep the result and progress across runs: a rerun then
+    resumes where the last one stopped.  Progress is kept beside the sums unless
+    ``checkpoint_path`` names another folder.  Without a table each call starts
+    from a fresh folder under the work root.
     """
-    base = fresh_path(spark, f"stream_hourly_actuals-{STATE_VERSION}")
-    table = table_path or f"{base}/table"
-    ck = checkpoint_path or f"{base}/checkpoint"
+    table = table_path or fresh_path(spark, "stream_hourly_actuals")
+    ck = checkpoint_path or f"{table}/{LAYOUT}/_checkpoint"
     t = Tables(spark, tables_dir)
     channels = generation_points(t.read("points"), t.read("point_params"))
     folder, name = stream_source(spark, table_path_of(tables_dir, "point_mains"))

@@ -20,11 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from heliocast.constants import WEATHER_PARAMS
 from heliocast.operators import ingest as I
+from heliocast.operators.common import keep_latest
 from heliocast.session import fresh_path
 from heliocast.sources import payloads as P
 from heliocast.sources.tables import SCHEMAS, Tables
 from heliocast.sources.tables import table_path as table_path_of
-from heliocast.streaming.versioned import read_latest, stream_source
+from heliocast.streaming.versioned import read_batches, stream_source, write_batch
 
 
 # Layout version of this stream's checkpointed state; a change of the
@@ -32,6 +33,10 @@ from heliocast.streaming.versioned import read_latest, stream_source
 STATE_VERSION = "v2"
 
 
+def _latest_batch(rows: DataFrame) -> DataFrame:
+    return keep_latest(rows, ["gtp", "datetime_msc"], [F.col("batch_id").desc()])
+
+
 def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stations: DataFrame,
                    rules: DataFrame, root: str) -> None:
     validated = P.validate_payloads(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -52,7 +57,7 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, station
     hours = fresh.select("day", "datetime_msc").distinct()
     touched = stored.join(hours, ["day", "datetime_msc"], "left_semi").drop("batch_id", "day")
     current = I.copy_to_aliases(I.latest_own_rows(touched), rules)
-    current.write.mode("overwrite").parquet(f"{root}/current/batch_id={batch_id}")
+    write_batch(current, f"{root}/current", batch_id, _latest_batch)
 
 
 def start_weather_ingest(spark: SparkSession, payloads_dir: str, stations: DataFrame,
@@ -79,10 +84,10 @@ def start_weather_ingest(spark: SparkSession, payloads_dir: str, stations: DataF
 
 def read_current_weather(spark: SparkSession, root: str) -> DataFrame | None:
     """Current row per site-hour of the streamed ingest."""
-    latest = read_latest(spark, f"{root}/current", ["gtp", "datetime_msc"])
-    if latest is None:
+    rows = read_batches(spark, f"{root}/current")
+    if rows is None:
         return None
-    return latest.select("gtp", "datetime_msc", "loadtime", *WEATHER_PARAMS)
+    return _latest_batch(rows).select("gtp", "datetime_msc", "loadtime", *WEATHER_PARAMS)
 
 
 def stream_weather_ingest(spark: SparkSession, tables_dir: str, root: str | None = None,

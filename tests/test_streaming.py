@@ -12,7 +12,7 @@ from heliocast.operators.meters import generation_points
 from heliocast.plans import ingest as PI
 from heliocast.plans import meters as PM
 from heliocast.sources.tables import Tables
-from heliocast.streaming.actuals import read_hourly_actuals, start_hourly_actuals
+from heliocast.streaming.actuals import LAYOUT, read_hourly_actuals, start_hourly_actuals
 from heliocast.streaming.weather import read_current_weather, start_weather_ingest
 
 
@@ -42,11 +42,15 @@ def test_hourly_actuals_stream_with_late_rows_and_restart(spark, scratch):
         _land(mains.where(F.col("_b") == b).drop("_b").orderBy(F.desc("DT")), landing, f"part{i}")
     channels = generation_points(t.read("points"), t.read("point_params"))
     table, ck = f"{scratch}/table", f"{scratch}/ck"
-    start_hourly_actuals(spark, landing, channels, table, ck, max_files_per_trigger=1).awaitTermination()
+    start_hourly_actuals(spark, landing, channels, table, ck, max_files_per_trigger=1, merge_every=2).awaitTermination()
     for i, b in enumerate(order[2:], start=2):
         _land(mains.where(F.col("_b") == b).drop("_b"), landing, f"part{i}")
-    start_hourly_actuals(spark, landing, channels, table, ck, max_files_per_trigger=1).awaitTermination()
+    start_hourly_actuals(spark, landing, channels, table, ck, max_files_per_trigger=1, merge_every=2).awaitTermination()
     start_hourly_actuals(spark, landing, channels, table, ck).awaitTermination()
+    assert Path(f"{table}/{LAYOUT}/_merged/upto=1").is_dir() and Path(f"{table}/{LAYOUT}/_merged/upto=3").is_dir()
+    # Batches that a merged copy holds are read no more: they may be gone.
+    for merged in range(4):
+        shutil.rmtree(f"{table}/{LAYOUT}/batch_id={merged}")
     _same(read_hourly_actuals(spark, table), PM.hourly_actuals_history(spark, d))
 
 
@@ -78,7 +82,9 @@ def test_forecast_can_use_the_maintained_actuals(spark, scratch):
     from heliocast.streaming.actuals import stream_hourly_actuals
 
     d = data_dir("sf0.01")
-    kept = stream_hourly_actuals(spark, d, f"{scratch}/table", f"{scratch}/ck")
+    stream_hourly_actuals(spark, d, f"{scratch}/table")
+    # Progress is kept beside the table, so nothing is counted twice.
+    kept = stream_hourly_actuals(spark, d, f"{scratch}/table")
     scored = PD.prepare_scoring_set(spark, d).withColumn("prediction", F.lit(100.0))
     a = PF.bound_predictions(spark, d, scored, forecast_table=f"{scratch}/f1")
     b = PF.bound_predictions(spark, d, scored, forecast_table=f"{scratch}/f2", history_actuals=kept)
