@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
+# Applications whose Python workers have this package.
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, once, wherever and however they were started.
+
+    Spark's driver serves the archive, so its own temporary folder will do.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _SHIPPED:
+        package = Path(__file__).resolve().parent
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='heliocast-')}/{package.name}", "zip", package.parent, package.name)
+        context.addPyFile(archive)
+        _SHIPPED.add(context.applicationId)
+
+
 def build_session(master: str | None = None, app_name: str = "heliocast",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Session with the settings the jobs are written for.
@@ -30,7 +49,9 @@ def build_session(master: str | None = None, app_name: str = "heliocast",
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
 
 
 def work_root(spark: SparkSession) -> str:
