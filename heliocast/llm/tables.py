@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliocast.session import fresh_path
+from heliocast.session import fresh_path, ship_package
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored table; the session's Python workers get the library, which most jobs over it run there."""
+    ship_package(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
