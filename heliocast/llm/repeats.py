@@ -48,10 +48,10 @@ def anchors(docs: DataFrame, span: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, hash bigint")
 
 
-def in_several(rows: DataFrame, *keys: str) -> DataFrame:
-    """The keys that documents of different ids have, with the smallest id."""
-    return (rows.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-            .where("first < last").select(*keys, "first"))
+def in_several(rows: DataFrame) -> DataFrame:
+    """The hashes that documents of different ids have."""
+    return (rows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+            .where("first < last").select("hash"))
 
 
 def hash_filter(hashes: DataFrame) -> np.ndarray:
@@ -143,8 +143,9 @@ def repeated_passages(docs: DataFrame, span: int = 50, id_col: str = "doc_id", t
     text = F.col(text_col).cast("string")
     # Rows of equal id and text have the same repeats, so a hash of both names a row in every scan.
     source = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(id_col, text).alias("row"))
-    near = windows_near(source, hash_filter(in_several(anchors(source, span), "hash")), span)
-    repeats = (near.join(in_several(near, "hash", "more"), ["hash", "more"]).where("first < doc_id")
+    near = windows_near(source, hash_filter(in_several(anchors(source, span))), span)
+    earliest = near.groupBy("hash", "more").agg(F.min("doc_id").alias("first"))
+    repeats = (near.join(earliest, ["hash", "more"]).where("first < doc_id")
                .groupBy("row").agg(F.collect_set("place").alias("repeats")))
     return _cut(source.join(repeats, "row", "left"), span)
 
