@@ -56,6 +56,8 @@ def word_borders(data: np.ndarray) -> np.ndarray:
 class PieceEncoder:
     """Cuts texts into pieces and remembers the ids of those seen; subclasses encode the others."""
 
+    remembered = REMEMBERED
+
     def __init__(self, special: dict[bytes, int]) -> None:
         self.special = special
         self.forget()
@@ -129,7 +131,7 @@ class PieceEncoder:
 
     def _rows(self, pieces: list[bytes]) -> np.ndarray:
         """Numbers under which the ids of some distinct pieces are remembered."""
-        if len(self.known) > REMEMBERED or self.held > REMEMBERED_BYTES:
+        if len(self.known) > self.remembered or self.held > REMEMBERED_BYTES:
             self.forget()
         rows = [self.known.get(piece, -1) for piece in pieces]
         unknown = [i for i, row in enumerate(rows) if row < 0]
@@ -233,7 +235,7 @@ class Bpe(PieceEncoder):
 
     def encode_pieces(self, pieces: list[bytes]) -> Iterable[list[int]]:
         """Ids of several pieces."""
-        if len(self.pairs) > REMEMBERED:
+        if len(self.pairs) > self.remembered:
             self.pairs.clear()
         return map(self.encode_piece, pieces)
 

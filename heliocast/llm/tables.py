@@ -31,11 +31,14 @@ def numbered(df: DataFrame) -> tuple[DataFrame, str]:
     return stored(df.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
 
-def stored(df: DataFrame, kind: str) -> DataFrame:
+def stored(df: DataFrame, kind: str, rows_at_once: int | None = None) -> DataFrame:
     """``df`` written as a Parquet table in the shared work folder and read again.
 
     For results that are large or read in parts; it cuts their lineage too.
+    Tasks hold thousands of rows at a time while they write and read; where rows
+    take megabytes each, ``rows_at_once`` sets a lower number.
     """
     path = fresh_path(df.sparkSession, kind)
-    df.write.parquet(path)
+    writer = df.write.option("parquet.block.row.count.limit", rows_at_once) if rows_at_once else df.write
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -29,6 +29,10 @@ from heliocast.llm.arrow_text import text_blocks
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 # Text whose links share one table of id pairs.
 CHAPTER_BYTES = 1 << 20
+# A chapter takes some 4 MB, so a task holds few of them at a time, however much text it reads.
+CHAPTERS_AT_ONCE = 4
+# Pieces that each of the two encoders of a process remembers.  Most pieces beyond the common ones never come back.
+REMEMBERED = 60_000
 _BLANK = "▁"
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -71,7 +75,10 @@ class SentencePieces(bpe.PieceEncoder):
 def _encoders(definition: str, model: bytes) -> tuple[bpe.Bpe, SentencePieces]:
     byte_level = bpe.Bpe(definition)
     byte_level.special = {}  # written out in a text, special tokens are text like any other
-    return byte_level, SentencePieces(model)
+    encoders = byte_level, SentencePieces(model)
+    for encoder in encoders:
+        encoder.remembered = REMEMBERED
+    return encoders
 
 
 def irregular_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
@@ -261,7 +268,7 @@ def align_tokenizers(docs: DataFrame, vocabulary: str | None = None, piece_model
     """
     text = F.col(text_col).cast("string")
     source = docs.select(F.col(id_col).alias("doc_id"), F.when(text != "", F.concat(F.lit(" "), text)).alias("text"))
-    chapters = tables.stored(_chapters(source, vocabulary, piece_model), "alignment")
+    chapters = tables.stored(_chapters(source, vocabulary, piece_model), "alignment", CHAPTERS_AT_ONCE)
     found = (chapters.select("chapter", F.posexplode("pairs").alias("place", "pair"))
              .join(pair_counts(chapters), "pair")
              .groupBy("chapter").agg(F.collect_list(F.struct("place", "n", "best")).alias("known")))

@@ -4,13 +4,16 @@ import collections
 import hashlib
 import os
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from heliocast.llm import bpe, token_alignment
 from heliocast.llm.arrow_text import text_blocks
+from heliocast.session import work_root
 
 TEXTS = [None, "", " ", "  two  blanks ", "a", "tab\tline\n\nend ", "written out <|endoftext|> </s> <0x41>", "▁ is no blank", "naïve 日本語 🙂 x\x00y",
          "The licensing of internationalisation, 12345 times!", "word " * 3000, "The licensing of internationalisation, 12345 times!"]
@@ -63,3 +66,14 @@ def test_rows_match_the_libraries(docs):
     got = {r[0]: tuple(r)[1:] for r in token_alignment.align_tokenizers(docs(TEXTS)).collect()}
     assert got == want
     assert token_alignment.align_tokenizers(docs([])).count() == 0
+
+
+def test_tasks_hold_few_chapters_at_a_time(spark, docs):
+    root = Path(work_root(spark).removeprefix("file:"))
+    before = {*root.glob("alignment-*")}
+    texts = ["word " * (token_alignment.CHAPTER_BYTES // 5)] * 10
+    rows = token_alignment.align_tokenizers(docs(texts).coalesce(1)).collect()
+    assert len({tuple(r)[1:] for r in rows}) == 1 and len(rows) == 10
+    stored = [pq.ParquetFile(f).metadata for folder in {*root.glob("alignment-*")} - before for f in folder.glob("*.parquet")]
+    groups = [meta.row_group(i).num_rows for meta in stored for i in range(meta.num_row_groups)]
+    assert sum(groups) == 10 and max(groups) <= token_alignment.CHAPTERS_AT_ONCE
