@@ -140,6 +140,14 @@ def test_fits_do_not_depend_on_shuffle_partitions(spark):
     assert found[0] and found[0] == found[1]
 
 
+def test_large_frames_get_larger_partitions(spark):
+    rows = spark.range(300_000).select(F.col("id").alias("gtp"), F.lit(0).alias("datetime_msc"), F.rand(1).alias("x"))
+    frame = ML.feature_frame(rows, ("x",))
+    assert frame.rdd.getNumPartitions() == ML.FEW_PARTITIONS and frame.count() == 300_000
+    frame.unpersist()
+    assert [ML.partition_count(n) for n in (0, 20_000, 20_001, 2_400_000, 4_800_000)] == [1, 1, 2, 12, 24]
+
+
 def test_training_lookback_reaches_the_model(spark):
     d = data_dir("sf0.1")
     short = PM.bagged_predictions(spark, d, n_trees=2, days=10).select("gtp", "datetime_msc", "prediction")
