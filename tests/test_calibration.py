@@ -7,7 +7,10 @@ import pytest
 from compare import data_dir
 from pyspark.sql import functions as F
 
+from heliocast.constants import SOLAR_RADIATION
 from heliocast.operators import bounds as B
+from heliocast.operators import model as ML
+from heliocast.operators import site_trees as S
 from heliocast.plans import calibration as C
 from heliocast.plans import datasets as PD
 from heliocast.plans import forecast as PF
@@ -56,6 +59,40 @@ def test_site_models_are_chosen_stored_and_used(spark, scratch):
     assert plain == mixed > 0
 
 
+def test_site_fits_ignore_other_sites_and_follow_their_labels(spark, scratch):
+    # Made up: two sites whose output rises with radiation in opposite ways.
+    hours = spark.range(600).select((F.lit("2024-05-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("id"))).alias("datetime_msc"),
+                                    F.pmod(F.col("id") * 37, F.lit(101)).cast("double").alias("x"))
+    rows = hours.crossJoin(spark.createDataFrame([("a", 1.0), ("b", -1.0)], "gtp string, slope double"))
+    rows = rows.select("gtp", "datetime_msc", (F.col("slope") * F.col("x")).alias("label"),
+                       *[(F.col("x") if c == SOLAR_RADIATION else F.lit(None).cast("double")).alias(c) for c in ML.FEATURES])
+    config = ML.BoostConfig(n_trees=20, learning_rate=0.3, colsample_bytree=1.0)
+    models = S.fit_sites(rows, config, 5)
+    alone = S.fit_sites(rows.where("gtp = 'a'").repartition(3), config, 5)
+    assert models.where("gtp = 'a'").exceptAll(alone).isEmpty() and models.count() == 6
+    scored = S.predict_sites(models, rows)
+    assert scored.count() == 1200
+    assert scored.groupBy("gtp").agg(F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2)).alias("e")).where("e > 5").isEmpty()
+    assert S.predict_sites(alone, rows).select("gtp").distinct().collect() == [("a",)]
+
+
+def test_stored_site_models_forecast_their_sites(spark, scratch):
+    d = data_dir("sf0.01")
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("sites", "fits of single sites")
+    models = S.fit_sites(PD.model_inputs(spark, d), ML.BoostConfig(n_trees=60), 1).cache()
+    models.count()
+    assert len(jobs.getJobIdsForGroup("sites")) < 30
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    site = models.first().gtp
+    fleet = PM._bagged_models(spark, d, RUN, 1, 1, 1)
+    plain, mixed = (PM.bagged_predictions(spark, d, models=fleet, site_models=m).select("gtp", "datetime_msc", "prediction")
+                    for m in (None, S.SiteModels(models.where(F.col("gtp") == site))))
+    assert plain.count() == mixed.count()
+    changed = plain.exceptAll(mixed).select("gtp").distinct().collect()
+    assert changed == [(site,)]
+
+
 def test_unmetered_sites_stay_under_the_borrowed_ceiling(spark, scratch):
     d = data_dir("sf0.01")
     rows = PM.forecast_unmetered_sites(spark, d, n_trees=2, forecast_table=scratch)
