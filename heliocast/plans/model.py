@@ -275,6 +275,19 @@ def intraday_forecast(spark: SparkSession, tables_dir: str, run_ts: dt.datetime
     return reissue_forecast(spark, tables_dir, morning, f"{work}/fitted", f"{work}/weather", run_ts, update_ts, f"{work}/forecast")
 
 
+def _past_runs(spark: SparkSession, tables_dir: str | Tables, instants: list[dt.datetime], n_trees: int, seed: int,
+               parallelism: int) -> DataFrame:
+    """What runs at these instants would have forecast; a fit is a chain of short jobs, so some runs share the cluster."""
+    t = PD._tables(spark, tables_dir)
+
+    def run(then: dt.datetime) -> DataFrame:
+        past = t.at(then)
+        return forecast_with(spark, past, fit_run(spark, past, then, ML.BoostConfig(n_trees=n_trees), seed), then)
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        return reduce(DataFrame.unionByName, pool.map(run, instants))
+
+
 def backfill_forecasts(spark: SparkSession, tables_dir: str | Tables, first_date: dt.date = dt.date(2024, 6, 12),
                        last_date: dt.date = dt.date(2024, 6, 14), n_trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED,
                        run_time: dt.time = dt.time(10), forecast_table: str | None = None, parallelism: int = 3) -> DataFrame:
@@ -283,16 +296,9 @@ def backfill_forecasts(spark: SparkSession, tables_dir: str | Tables, first_date
     Each run sees the weather loaded and the readings taken before its own
     instant.  Some runs share the cluster at a time.
     """
-    t = PD._tables(spark, tables_dir)
     days = [first_date + dt.timedelta(days=i) for i in range((last_date - first_date).days + 1)]
-
-    def run(day: dt.date) -> DataFrame:
-        then = dt.datetime.combine(day, run_time)
-        past = t.at(then)
-        return forecast_with(spark, past, fit_run(spark, past, then, ML.BoostConfig(n_trees=n_trees), seed), then)
-
-    with ThreadPoolExecutor(parallelism) as pool:
-        rows = reduce(DataFrame.unionByName, pool.map(run, days))
+    instants = [dt.datetime.combine(day, run_time) for day in days]
+    rows = _past_runs(spark, tables_dir, instants, n_trees, seed, parallelism)
     _append(spark, rows, forecast_table)
     return rows
 
@@ -302,14 +308,13 @@ def latest_forecast(spark: SparkSession, tables_dir: str, run_ts: dt.datetime =
                     forecast_table: str | None = None) -> DataFrame:
     """Current forecast per site-hour after the previous and today's runs.
 
-    Runs the forecast for the day before and for the run day into one
-    forecast table, so their shared midnight overlaps, then reads the table
-    back as versions.
+    Runs the forecast for the day before and for the run day side by side and
+    appends both to one forecast table, so their shared midnight overlaps, then
+    reads the table back as versions.
     """
     table = forecast_table or fresh_path(spark, "forecast")
-    for back in (1, 0):
-        then = run_ts - dt.timedelta(days=back)
-        day_ahead_forecast(spark, PD._tables(spark, tables_dir).at(then), then, n_trees, seed, table)
+    rows = _past_runs(spark, tables_dir, [run_ts - dt.timedelta(days=1), run_ts], n_trees, seed, parallelism=2)
+    _append(spark, rows, table)
     return PF.latest_forecast(spark, table)
 
 

@@ -3,6 +3,7 @@
 import contextlib
 import datetime as dt
 import io
+import threading
 import time
 
 import pytest
@@ -112,3 +113,15 @@ def test_promotion_ignores_test_labels_and_stores_one_candidate(spark, scratch):
     assert best.chosen and rows[0].n == rows[1].n > 0
     config = PT.stored_config(spark, f"{scratch}/parameters")
     assert (config.learning_rate, config.max_depth) == (best.learning_rate, best.max_depth)
+
+
+def test_both_runs_of_the_latest_forecast_are_fitted_at_once(spark, scratch, monkeypatch):
+    both, fit = threading.Barrier(2), PM.fit_run
+
+    def met(*args, **kwargs):
+        both.wait(60)
+        return fit(*args, **kwargs)
+
+    monkeypatch.setattr(PM, "fit_run", met)
+    rows = PM.latest_forecast(spark, data_dir("sf0.001"), n_trees=1, forecast_table=scratch)
+    assert 0 < rows.count() < spark.read.parquet(scratch).count()
