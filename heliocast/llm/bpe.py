@@ -16,6 +16,7 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import ahocorasick
 import numpy as np
@@ -35,7 +36,7 @@ STRETCH_BYTES = 4 << 20
 _UNMADE = -1
 
 
-def _byte_of_character() -> dict[str, int]:
+def byte_of_character() -> dict[str, int]:
     """Vocabulary files write printable Latin-1 bytes as themselves and the others from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     rest = [b for b in range(256) if b not in printable]
@@ -53,6 +54,11 @@ def word_borders(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero((data[1:-1] == 0x20) & letters[:-2] & letters[2:]) + 1
 
 
+def joined(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids as one, and how many ids each had."""
+    return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
+
 class PieceEncoder:
     """Cuts texts into pieces and remembers the ids of those seen; subclasses encode the others."""
 
@@ -68,11 +74,21 @@ class PieceEncoder:
         self.held = 0
         self.ids = array("I")
         self.begins = array("q", [0])
+        self._remember([*self.special], np.array([*self.special.values()], np.uint32), np.ones(len(self.special), np.int64))
 
-    def encode_pieces(self, pieces: list[bytes]) -> Iterable[list[int]]:
-        """Ids of several pieces."""
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of several pieces, one piece after another, and how many ids each has."""
         raise NotImplementedError
 
+    def _remember(self, pieces: list[bytes], ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Keep the ids of new pieces, and return the numbers under which they are found."""
+        first = len(self.begins) - 1
+        self.begins.frombytes((len(self.ids) + np.cumsum(counts)).tobytes())
+        self.ids.frombytes(ids.tobytes())
+        self.held += sum(map(len, pieces))
+        self.known.update(zip(pieces, range(first, first + len(pieces))))
+        return np.arange(first, first + len(pieces))
+
     def piece_starts(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """Bytes at which pieces start; ``cuts`` are bounds that none of them crosses."""
         codes, char_cuts = code_points(data, cuts)
@@ -122,7 +138,7 @@ class PieceEncoder:
             starts = starts[starts >= np.append(0, ends)[np.searchsorted(begins, starts)]]
         offsets = np.append(starts, len(data)).astype(np.int64)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
-        rows, which = self._rows(pieces.dictionary.to_pylist()), pieces.indices.to_numpy()
+        rows, which = self._rows(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pieces.indices.to_numpy()
 
         begins, after = (np.frombuffer(self.begins, np.int64)[rows + i][which] for i in (0, 1))
         total = np.concatenate([[0], np.cumsum(after - begins)])
@@ -133,19 +149,12 @@ class PieceEncoder:
         """Numbers under which the ids of some distinct pieces are remembered."""
         if len(self.known) > self.remembered or self.held > REMEMBERED_BYTES:
             self.forget()
-        rows = [self.known.get(piece, -1) for piece in pieces]
-        unknown = [i for i, row in enumerate(rows) if row < 0]
-        if unknown:
-            fresh = [pieces[i] for i in unknown]
-            number = len(self.begins) - 1
-            for found in self.encode_pieces(fresh):
-                self.ids.extend(found)
-                self.begins.append(len(self.ids))
-            self.held += sum(map(len, fresh))
-            self.known.update(zip(fresh, range(number, number + len(fresh))))
-            for i, row in zip(unknown, range(number, number + len(fresh))):
-                rows[i] = row
-        return np.array(rows, np.int64)
+        rows = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        unknown = np.flatnonzero(rows < 0)
+        if len(unknown):
+            fresh = [pieces[i] for i in unknown.tolist()]
+            rows[unknown] = self._remember(fresh, *self.encode_pieces(fresh))
+        return rows
 
 
 class Bpe(PieceEncoder):
@@ -153,7 +162,7 @@ class Bpe(PieceEncoder):
 
     def __init__(self, definition: str) -> None:
         parts = json.loads(definition)
-        to_byte = _byte_of_character()
+        to_byte = byte_of_character()
         vocab = {bytes(to_byte[c] for c in token): i for token, i in parts["model"]["vocab"].items()}
         super().__init__(special_tokens(parts))
         merges = [m.split(" ") if isinstance(m, str) else m for m in parts["model"]["merges"]]
@@ -197,8 +206,6 @@ class Bpe(PieceEncoder):
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one piece."""
-        if piece in self.special:
-            return [self.special[piece]]
         size, shorter, pairs = self.size, self.shorter, self.pairs
         end = len(piece)
         longest = [-1] * (end + 1)
@@ -233,11 +240,10 @@ class Bpe(PieceEncoder):
         super().forget()
         self.pairs: dict[int, bool] = {}
 
-    def encode_pieces(self, pieces: list[bytes]) -> Iterable[list[int]]:
-        """Ids of several pieces."""
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.pairs) > self.remembered:
             self.pairs.clear()
-        return map(self.encode_piece, pieces)
+        return joined([*map(self.encode_piece, pieces)])
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """Bytes of a sequence of ids."""

@@ -21,8 +21,11 @@ _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
-    by_category = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((by_category.get(unicodedata.category(chr(c))[0], OTHER) for c in range(sys.maxunicode + 1)), np.uint8)
+    # A category is two letters, of which the first one counts.
+    names = "".join(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))))
+    groups = np.frombuffer(names.encode(), np.uint8)[::2]
+    table = np.full(len(groups), OTHER, np.uint8)
+    table[groups == ord("L")], table[groups == ord("N")] = LETTER, NUMBER
     table[list(_WHITE_SPACE)] = SPACE
     return table
 

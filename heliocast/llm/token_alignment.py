@@ -63,18 +63,19 @@ class SentencePieces(bpe.PieceEncoder):
         starts[cuts[:-1][cuts[:-1] < cuts[1:]]] = True
         return np.flatnonzero(starts)
 
-    def encode_pieces(self, pieces: list[bytes]) -> Iterable[list[int]]:
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         # The library puts a blank before each text, and gives no ids for an empty one.
         texts = [piece.decode().removeprefix(" ") for piece in pieces]
-        for piece, ids in zip(pieces, self.library.encode(texts, num_threads=1)):
-            ids = ids or [self.blank]
-            yield ids if b"".join(map(self.entries.__getitem__, ids)) == piece else [self.lossy]
+        found = [ids or [self.blank] for ids in self.library.encode(texts, num_threads=1)]
+        return bpe.joined([ids if b"".join(map(self.entries.__getitem__, ids)) == piece else [self.lossy]
+                           for piece, ids in zip(pieces, found)])
 
 
 @lru_cache(maxsize=1)
 def _encoders(definition: str, model: bytes) -> tuple[bpe.Bpe, SentencePieces]:
     byte_level = bpe.Bpe(definition)
     byte_level.special = {}  # written out in a text, special tokens are text like any other
+    byte_level.forget()
     encoders = byte_level, SentencePieces(model)
     for encoder in encoders:
         encoder.remembered = REMEMBERED

@@ -23,45 +23,51 @@ from tokenizers import Tokenizer
 
 from heliocast.llm import range_coder, tables
 from heliocast.llm.arrow_text import text_blocks
-from heliocast.llm.bpe import PieceEncoder, read_vocabulary, special_tokens
+from heliocast.llm.bpe import PieceEncoder, byte_of_character, read_vocabulary, special_tokens
 from heliocast.session import fresh_path
 
 END_ID = 0
 BLOCK_IDS = 1 << 20
 # The library's result for a piece is far larger than its ids, so few are held at once.
-BATCH_PIECES = 4096
+BATCH_PIECES = 256
 
 
 class LibraryPieces(PieceEncoder):
-    """Ids by the ``tokenizers`` library, which sees each distinct piece of text once."""
+    """Ids by the ``tokenizers`` library, which sees each distinct piece of text once.
+
+    The library gets pieces already cut and in the characters by which the
+    vocabulary writes bytes, so only its merging is left to do.
+    """
+
+    remembered = 600_000
 
     def __init__(self, definition: str) -> None:
         parts = json.loads(definition)
         super().__init__(special_tokens(parts))
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.library = Tokenizer.from_str(definition)
+        vocab = parts["model"]["vocab"]
+        cut = {"added_tokens": [], "normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "post_processor": None}
+        self.library = Tokenizer.from_str(json.dumps(parts | cut))
         self.library.no_truncation()
         self.library.no_padding()
+        # No vocabulary writes a byte as a blank, and no text has the byte 0xFF: it stands between two pieces.
+        self.characters = np.full(256, ord(" "), "<u2")
+        for character, byte in byte_of_character().items():
+            if byte != 0xFF:
+                self.characters[byte] = ord(character)
         # Entries are written with one character for each byte.
-        vocab = parts["model"]["vocab"]
         self.sizes = np.zeros(max(vocab.values()) + 1, np.int64)
         self.sizes[list(vocab.values())] = list(map(len, vocab))
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of pieces that are a blank and letters: written one after another, each is still a piece."""
-        found = self.library.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids
-        ends = np.cumsum([len(word.encode()) for word in words])
-        cuts = np.searchsorted(np.cumsum(self.sizes[found]), ends) + 1
-        return [found[a:b] for a, b in pairwise([0, *cuts.tolist()])]
-
-    def encode_pieces(self, pieces: list[bytes]) -> Iterable[list[int]]:
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        found = []
         for first in range(0, len(pieces), BATCH_PIECES):
-            texts = [piece.decode() for piece in pieces[first:first + BATCH_PIECES]]
-            is_word = [text[0] == " " and text[1:].isalpha() for text in texts]
-            words = iter(self._encode_words([text for text, word in zip(texts, is_word) if word]))
-            others = iter(self.library.encode_batch_fast([text for text, word in zip(texts, is_word) if not word], add_special_tokens=False))
-            for word in is_word:
-                yield next(words) if word else next(others).ids
+            written = self.characters[np.frombuffer(b"\xff".join(pieces[first:first + BATCH_PIECES]), np.uint8)]
+            text = written.tobytes().decode("utf-16-le")
+            found.append(np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32))
+        ids = np.concatenate(found)
+        ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        return ids, np.diff(np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1, prepend=0)
 
 
 @lru_cache(maxsize=2)
