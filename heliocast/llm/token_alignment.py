@@ -25,6 +25,7 @@ from sentencepiece import SentencePieceProcessor
 
 from heliocast.llm import bpe, tables
 from heliocast.llm.arrow_text import text_blocks
+from heliocast.llm.token_files import LibraryPieces
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 # Text whose links share one table of id pairs.
@@ -32,7 +33,7 @@ CHAPTER_BYTES = 1 << 20
 # A chapter takes some 4 MB, so a task holds few of them at a time, however much text it reads.
 CHAPTERS_AT_ONCE = 4
 # Pieces that each of the two encoders of a process remembers.  Most pieces beyond the common ones never come back.
-REMEMBERED = 60_000
+REMEMBERED = 250_000
 _BLANK = "▁"
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -67,13 +68,19 @@ class SentencePieces(bpe.PieceEncoder):
         # The library puts a blank before each text, and gives no ids for an empty one.
         texts = [piece.decode().removeprefix(" ") for piece in pieces]
         found = [ids or [self.blank] for ids in self.library.encode(texts, num_threads=1)]
-        return bpe.joined([ids if b"".join(map(self.entries.__getitem__, ids)) == piece else [self.lossy]
-                           for piece, ids in zip(pieces, found)])
+        ids, counts = bpe.joined(found)
+        ends = np.cumsum(self.sizes[ids])[np.cumsum(counts) - 1]
+        if (np.diff(ends, prepend=0) == [*map(len, pieces)]).all() and self._text(ids.tolist()) == b"".join(pieces):
+            return ids, counts
+        return bpe.joined([ids if self._text(ids) == piece else [self.lossy] for piece, ids in zip(pieces, found)])
+
+    def _text(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.entries.__getitem__, ids))
 
 
 @lru_cache(maxsize=1)
-def _encoders(definition: str, model: bytes) -> tuple[bpe.Bpe, SentencePieces]:
-    byte_level = bpe.Bpe(definition)
+def _encoders(definition: str, model: bytes) -> tuple[LibraryPieces, SentencePieces]:
+    byte_level = LibraryPieces(definition)
     byte_level.special = {}  # written out in a text, special tokens are text like any other
     byte_level.forget()
     encoders = byte_level, SentencePieces(model)
@@ -173,7 +180,7 @@ def _tokens(encoder: bpe.PieceEncoder, data: np.ndarray, bounds: np.ndarray) ->
     return ids.astype(np.int64), cuts
 
 
-def _aligned(data: np.ndarray, bounds: np.ndarray, encoders: tuple[bpe.Bpe, SentencePieces]) -> tuple[dict, np.ndarray]:
+def _aligned(data: np.ndarray, bounds: np.ndarray, encoders: tuple[LibraryPieces, SentencePieces]) -> tuple[dict, np.ndarray]:
     """Counts and group digests of the texts of a block, and the linked id pairs in order."""
     (ids_a, cuts_a), (ids_b, cuts_b) = (_tokens(e, data, bounds) for e in encoders)
     n = len(bounds) - 1

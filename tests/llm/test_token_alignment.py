@@ -40,6 +40,15 @@ def test_pieces_equal_the_library_on_whole_texts(docs):
     assert found == encoder.library.encode(texts)
 
 
+def test_pieces_are_encoded_together_like_one_by_one():
+    pieces = [" The", " internationalisation", "\n\n", " naïve", "日本語", " 🙂", "<|", "x", " ", "\x00", " 12345", " zqxjkvb"] * 100
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
+    encoder, _ = token_alignment._encoders(bpe.read_vocabulary(), token_alignment.read_model())
+    ids, counts = encoder.encode_pieces([piece.encode() for piece in pieces])
+    found = [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [library.encode(piece, add_special_tokens=False).ids for piece in pieces]
+
+
 def test_rows_match_the_libraries(docs):
     folder = os.environ["TOKENIZER_DIR"]
     first = Tokenizer.from_file(os.path.join(folder, bpe.VOCABULARY))
